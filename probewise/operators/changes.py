@@ -7,6 +7,7 @@ read of the log and on a stream of it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -124,14 +125,14 @@ def bind_records(log: DataFrame, keep: Sequence[str] = ("seq",), with_before: bo
     """Parse and bind each record; adds the typed columns, ``op`` and ``reject_reason``.
 
     ``reject_reason`` is the first of: bad_topic, bad_json, no_after,
-    key_collision, bad_number, null_dtime; NULL for a sighting.
-    Typed columns are NULL on rejected rows.
+    key_collision, bad_number, null_dtime; NULL for a sighting. Typed columns
+    hold whatever bound, also on rejected rows; callers mask them as needed.
     """
     env = envelope.parse_envelope("value", with_before=with_before)
     staged = (
         log.select(
             *keep,
-            "value",
+            *([] if "value" in keep else ["value"]),
             F.size(envelope.topic_parts()).alias("_parts"),
             env.alias("_env"),
         )
@@ -155,12 +156,29 @@ def bind_records(log: DataFrame, keep: Sequence[str] = ("seq",), with_before: bo
     extra = [F.col("_env.op").alias("op")]
     if with_before:
         extra.append(F.col("_env.before").alias("before"))
-    return staged.select(
+    out = staged.select(
         *keep,
         *[typed[c].alias(c) for c in SIGHTING_COLUMNS],
         reason.alias("reject_reason"),
         *extra,
     )
+    return observe_binding(out)
+
+
+def observe_binding(bound: DataFrame) -> DataFrame:
+    """Publish record and reject counts of a binding as observed metrics.
+
+    The metrics report capture quality on every run (batch or stream). The
+    observation also keeps later filters on the bound columns above the
+    binding: without it, the optimizer would push such a filter below the
+    projections and repeat the whole parse inside the filter condition.
+    """
+    reason = F.col("reject_reason")
+    return bound.observe(
+        f"binding_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("records"),
+        F.count(reason).alias("rejected"),
+    )
 
 
 def typed_detail(
@@ -196,6 +214,20 @@ def sightings(typed: DataFrame) -> DataFrame:
     return typed.filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def sighting_rows(
+    log: DataFrame,
+    databases: Sequence[str] = DEFAULT_DATABASES,
+    tables: Sequence[str] = DEFAULT_TABLES,
+) -> DataFrame:
+    """``seq`` and the typed columns of accepted sightings, straight from the log.
+
+    Only the selected tables are parsed: records that could only be rejected
+    are filtered out before the JSON parse.
+    """
+    bound = bind_records(select_tables(log, databases, tables))
+    return bound.filter(F.col("reject_reason").isNull()).select("seq", *SIGHTING_COLUMNS)
+
+
 def rejected(typed: DataFrame) -> DataFrame:
     """Rejected rows of :func:`typed_detail`."""
     return typed.filter(F.col("reject_reason").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewise.functions import render
-from probewise.operators import counting, dimension
+from probewise.operators import changes, counting, dimension
 from probewise.plans import ingest as ingest_stage
 from probewise.session import run_folder
 from probewise.sources import files
@@ -36,9 +36,13 @@ def countable(enriched: DataFrame) -> DataFrame:
 
 
 def _project_sightings(spark: SparkSession, tables_dir: str, run: str):
+    """Owner snapshot and the sightings straight from the log, without a quarantine."""
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
-    staged = ingest_stage.ingest(spark, files.read_change_log(spark, tables_dir), f"{run}/typed")
-    return snap, staged
+    return snap, _log_sightings(spark, tables_dir)
+
+
+def _log_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.sighting_rows(files.read_change_log(spark, tables_dir))
 
 
 def write_result(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -54,7 +58,8 @@ def uv_by_project_second(spark: SparkSession, tables_dir: str, window_ms: int =
     reason, freeze one owner snapshot at job start, write the result table.
     """
     run = run_folder(spark, "uv_by_project_second")
-    snap, staged = _project_sightings(spark, tables_dir, run)
+    snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
+    staged = ingest_stage.ingest(spark, files.read_change_log(spark, tables_dir), f"{run}/typed")
     result = counting.distinct_per_window(countable(enrich(staged.sightings, snap)), "proid", size_ms=window_ms)
     return write_result(spark, result, f"{run}/result")
 
@@ -64,18 +69,18 @@ def uv_by_project_offset_window(
 ) -> DataFrame:
     """Distinct devices per project over tumbling windows shifted by an offset."""
     run = run_folder(spark, "uv_by_project_offset_window")
-    snap, staged = _project_sightings(spark, tables_dir, run)
+    snap, rows = _project_sightings(spark, tables_dir, run)
     return counting.distinct_per_window(
-        countable(enrich(staged.sightings, snap)), "proid", size_ms=size_ms, offset_ms=offset_ms
+        countable(enrich(rows, snap)), "proid", size_ms=size_ms, offset_ms=offset_ms
     )
 
 
 def uv_by_project_approx(spark: SparkSession, tables_dir: str, window_ms: int = 1000, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct devices per project and window with bounded memory."""
     run = run_folder(spark, "uv_by_project_approx")
-    snap, staged = _project_sightings(spark, tables_dir, run)
+    snap, rows = _project_sightings(spark, tables_dir, run)
     return counting.approx_distinct_per_window(
-        countable(enrich(staged.sightings, snap)), "proid", size_ms=window_ms, rsd=rsd
+        countable(enrich(rows, snap)), "proid", size_ms=window_ms, rsd=rsd
     )
 
 
@@ -83,8 +88,8 @@ def uv_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The printed output of the live job, one line per project window, also
     written to a text sink."""
     run = run_folder(spark, "uv_report_lines")
-    snap, staged = _project_sightings(spark, tables_dir, run)
-    result = counting.distinct_per_window(countable(enrich(staged.sightings, snap)), "proid")
+    snap, rows = _project_sightings(spark, tables_dir, run)
+    result = counting.distinct_per_window(countable(enrich(rows, snap)), "proid")
     lines = result.select(
         render.uv_line(F.col("proid"), F.col("total"), F.col("start_time"), F.col("end_time")).alias("line")
     )
@@ -94,25 +99,22 @@ def uv_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uv_by_probe_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct devices per probe per 1-second window, without the project lookup."""
-    run = run_folder(spark, "uv_by_probe_second")
-    staged = ingest_stage.ingest(spark, files.read_change_log(spark, tables_dir), f"{run}/typed")
-    return counting.distinct_per_window(staged.sightings, "mmac")
+    rows = _log_sightings(spark, tables_dir)
+    return counting.distinct_per_window(rows, "mmac")
 
 
 def sightings_by_probe_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sightings (distinct log positions) per probe per 1-second window, with a
     ``probe count`` line."""
-    run = run_folder(spark, "sightings_by_probe_second")
-    staged = ingest_stage.ingest(spark, files.read_change_log(spark, tables_dir), f"{run}/typed")
-    counts = counting.distinct_rows_per_window(staged.sightings, "mmac")
+    rows = _log_sightings(spark, tables_dir)
+    counts = counting.distinct_rows_per_window(rows, "mmac")
     return counts.withColumn("line", render.key_count_line(F.col("mmac"), F.col("sightings")))
 
 
 def uv_by_probe_arrival(spark: SparkSession, tables_dir: str, size_ms: int = 2000, offset_ms: int = 1000) -> DataFrame:
     """Distinct devices per probe per arrival-time window (``in_time``), 2 s offset 1 s."""
-    run = run_folder(spark, "uv_by_probe_arrival")
-    staged = ingest_stage.ingest(spark, files.read_change_log(spark, tables_dir), f"{run}/typed")
-    arrived = staged.sightings.filter(F.col("in_time").isNotNull())
+    rows = _log_sightings(spark, tables_dir)
+    arrived = rows.filter(F.col("in_time").isNotNull())
     return counting.distinct_per_window(arrived, "mmac", time_col="in_time", size_ms=size_ms, offset_ms=offset_ms)
 
 
@@ -120,9 +122,8 @@ def sightings_by_probe_arrival(
     spark: SparkSession, tables_dir: str, size_ms: int = 2000, offset_ms: int = 1000
 ) -> DataFrame:
     """Sightings per probe per arrival-time window, with a ``probe count`` line."""
-    run = run_folder(spark, "sightings_by_probe_arrival")
-    staged = ingest_stage.ingest(spark, files.read_change_log(spark, tables_dir), f"{run}/typed")
-    arrived = staged.sightings.filter(F.col("in_time").isNotNull())
+    rows = _log_sightings(spark, tables_dir)
+    arrived = rows.filter(F.col("in_time").isNotNull())
     counts = counting.distinct_rows_per_window(
         arrived, "mmac", time_col="in_time", size_ms=size_ms, offset_ms=offset_ms
     )

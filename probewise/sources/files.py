@@ -18,9 +18,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The captured change log: ``seq, topic, value, captured_at``."""
-    return read_table(spark, tables_dir, "change_log")
+def read_change_log(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The captured change log: ``seq, topic, value, captured_at``.
+
+    Parsing the JSON values is the costly step of every job. A large log is
+    stored in many files and row groups and is read by as many tasks; a log
+    stored as few large row groups would be parsed by few tasks, so with
+    ``spread`` its rows are first spread over all cores of the cluster.
+    """
+    log = read_table(spark, tables_dir, "change_log")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if log.rdd.getNumPartitions() < cores:
+            log = log.repartition(cores)
+    return log
 
 
 def read_detail_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
