@@ -83,12 +83,13 @@ def change_envelope(log: DataFrame) -> DataFrame:
     env = envelope.parse_envelope("value")
     return (
         log.select("seq", "topic", "value", env.alias("_env"))
+        .withColumn("parsed", envelope.is_json_object(F.col("_env"), "value"))
         .select(
             "seq",
             "topic",
-            F.col("_env.op").alias("op"),
-            F.col("_env.after").alias("after"),
-            envelope.is_json_object(F.col("_env"), "value").alias("parsed"),
+            F.when(F.col("parsed"), F.col("_env.op")).alias("op"),
+            F.when(F.col("parsed"), F.col("_env.after")).alias("after"),
+            "parsed",
         )
     )
 
@@ -96,7 +97,11 @@ def change_envelope(log: DataFrame) -> DataFrame:
 def op_tagging(log: DataFrame) -> DataFrame:
     """``seq, op_name``: CREATE, UPDATE, DELETE or READ; NULL otherwise."""
     env = envelope.parse_envelope("value")
-    return log.select("seq", envelope.op_name(env["op"]).alias("op_name"))
+    return (
+        log.select("seq", "value", env.alias("_env"))
+        .withColumn("_parsed", envelope.is_json_object(F.col("_env"), "value"))
+        .select("seq", F.when(F.col("_parsed"), envelope.op_name(F.col("_env.op"))).alias("op_name"))
+    )
 
 
 def after_image(log: DataFrame) -> DataFrame:

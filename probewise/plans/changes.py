@@ -70,10 +70,11 @@ def start_latest(spark: SparkSession, tables_dir: str, start_at: dt.datetime | N
     """
     log = files.read_change_log(spark, tables_dir)
     if start_at is None:
-        lo, hi = log.agg(F.min("captured_at"), F.max("captured_at")).first()
+        us = F.unix_micros("captured_at")
+        lo, hi = log.agg(F.min(us), F.max(us)).first()
         if lo is None:
             return log
-        start_at = lo + (hi - lo) / 2
+        return changes.start_after(log, F.timestamp_micros(F.lit((lo + hi) // 2)))
     return changes.start_after(log, start_at)
 
 

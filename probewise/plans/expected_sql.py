@@ -87,3 +87,292 @@ FROM enriched
 WHERE NOT (matched AND proid IS NULL)
 GROUP BY ALL
 """
+
+# Window start on epoch milliseconds for size 1000 ms, offset 0.
+_START_1S = "(dtime - ((dtime % 1000) + 1000) % 1000)"
+
+TOPIC_ORIGIN = """
+SELECT seq, topic,
+       string_split(topic, '.')[2] AS db_name,
+       string_split(topic, '.')[3] AS table_name
+FROM change_log
+"""
+
+TABLE_SELECTION = """
+SELECT seq, topic, value, captured_at FROM change_log
+WHERE len(string_split(topic, '.')) >= 3
+  AND string_split(topic, '.')[2] IN ('footfall')
+  AND string_split(topic, '.')[2] || '.' || string_split(topic, '.')[3] IN ('footfall.data_detail')
+"""
+
+START_LATEST = """
+SELECT seq, topic, value, captured_at FROM change_log
+WHERE epoch_us(captured_at) > (SELECT (min(epoch_us(captured_at)) + max(epoch_us(captured_at))) // 2 FROM change_log)
+"""
+
+OP_TAGGING = """
+SELECT seq,
+  CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+            AND json_type(value, '$.op') = 'VARCHAR' THEN
+    CASE json_extract_string(value, '$.op')
+      WHEN 'c' THEN 'CREATE' WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE' WHEN 'r' THEN 'READ'
+    END
+  END AS op_name
+FROM change_log
+"""
+
+REDELIVERED_RECORDS = """
+SELECT seq, count(*) AS copies FROM change_log GROUP BY seq HAVING count(*) >= 2
+"""
+
+REJECT_SUMMARY = f"""WITH {_TYPED}
+SELECT topic, reject_reason, count(*) AS records FROM (
+  SELECT topic, reject_reason FROM typed WHERE reject_reason IS NOT NULL
+  UNION ALL
+  SELECT topic, 'null_project' AS reject_reason FROM enriched WHERE matched AND proid IS NULL
+) GROUP BY ALL
+"""
+
+ARRIVAL_LAG_BY_PROBE = f"""WITH {_TYPED}, lagged AS (
+  SELECT DISTINCT seq, mmac, in_time - dtime AS lag FROM sighting WHERE in_time IS NOT NULL
+)
+SELECT mmac, count(*) AS sightings, max(lag) AS max_lag_ms, avg(lag) AS avg_lag_ms,
+       count(*) FILTER (WHERE lag > 1000) AS over_1s
+FROM lagged GROUP BY mmac
+"""
+
+LATE_SIGHTINGS = f"""WITH {_TYPED}, ordered AS (
+  SELECT DISTINCT seq, dtime FROM sighting
+), marked AS (
+  SELECT seq, dtime,
+         max(dtime) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM ordered
+)
+SELECT seq, dtime, watermark FROM marked
+WHERE watermark IS NOT NULL AND {_START_1S} + 1000 <= watermark
+"""
+
+PROBE_DEVICE_TRACE = f"""WITH {_TYPED}, busiest AS (
+  SELECT mmac FROM sighting WHERE mmac IS NOT NULL GROUP BY mmac ORDER BY count(*) DESC, mmac ASC LIMIT 1
+)
+SELECT seq, dataid, ranges, rssi0, dtime, in_time, mmac, rid, mac FROM sighting
+WHERE mmac = (SELECT mmac FROM busiest)
+"""
+
+DIM_SNAPSHOT = """
+SELECT mac, arg_max_null(proid, id) AS proid FROM probe_owner GROUP BY mac
+"""
+
+DIMENSION_CONFLICTS = """
+SELECT mac, count(*) AS row_count, count(DISTINCT proid) AS projects,
+       arg_max_null(proid, id) AS winning_proid
+FROM probe_owner GROUP BY mac HAVING count(*) >= 2
+"""
+
+LOOKUP_DEFAULT = f"""WITH {_TYPED}
+SELECT seq, dataid, ranges, rssi0, dtime, in_time, mmac, rid, mac, proid, matched FROM enriched
+"""
+
+UNMATCHED_PROBES = f"""WITH {_TYPED}
+SELECT mmac, count(DISTINCT seq) AS sightings,
+       count(DISTINCT mac) + max(CASE WHEN mac IS NULL THEN 1 ELSE 0 END) AS devices
+FROM enriched WHERE NOT matched GROUP BY mmac
+"""
+
+DIMENSION_SCAN = """
+SELECT id, mac, proid, probe_name, installed_at FROM probe_owner
+"""
+
+CAMEL_COLUMNS = """
+SELECT id, mac, proid, probe_name AS "probeName", installed_at AS "installedAt" FROM probe_owner
+"""
+
+CONFIG_INTERVALS = """
+SELECT cfg_id, mmac, proid, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY mmac ORDER BY updated_at, cfg_id) AS valid_to
+FROM probe_config
+"""
+
+_CONFIG_NOW = """
+  SELECT mmac, proid FROM (
+    SELECT mmac, proid,
+           row_number() OVER (PARTITION BY mmac ORDER BY updated_at DESC, cfg_id DESC) AS rn
+    FROM probe_config WHERE updated_at <= now()
+  ) WHERE rn = 1
+"""
+
+CONFIG_AT_INSTANT = _CONFIG_NOW
+
+DIMENSION_DISAGREEMENT = f"""WITH owner AS (
+  SELECT mac, arg_max_null(proid, id) AS owner_proid FROM probe_owner GROUP BY mac
+), cfg AS ({_CONFIG_NOW})
+SELECT owner.mac, owner_proid, cfg.proid AS config_proid
+FROM owner JOIN cfg ON owner.mac IS NOT DISTINCT FROM cfg.mmac
+WHERE owner_proid IS DISTINCT FROM cfg.proid
+"""
+
+# Sightings keyed by the configuration in force at their arrival (in_time).
+_AS_OF = """
+, keyed_s AS (
+  SELECT row_number() OVER () AS k, * FROM sighting
+), as_of_cand AS (
+  SELECT s.k, c.proid,
+         row_number() OVER (PARTITION BY s.k ORDER BY c.updated_at DESC, c.cfg_id DESC) AS rn
+  FROM keyed_s s JOIN probe_config c
+    ON s.mmac IS NOT DISTINCT FROM c.mmac AND s.in_time IS NOT NULL
+   AND epoch_us(c.updated_at) <= s.in_time * 1000
+), as_of AS (
+  SELECT s.*, c.k IS NOT NULL AS matched,
+         CASE WHEN c.k IS NOT NULL THEN c.proid ELSE '000' END AS proid
+  FROM keyed_s s LEFT JOIN (SELECT * FROM as_of_cand WHERE rn = 1) c ON s.k = c.k
+)
+"""
+
+LOOKUP_REFRESH = f"""WITH {_TYPED} {_AS_OF}
+SELECT seq, mmac, in_time, proid, matched FROM as_of
+"""
+
+UV_REFRESHING_LOOKUP = f"""WITH {_TYPED} {_AS_OF}
+SELECT proid, count(DISTINCT mac) + max(CASE WHEN mac IS NULL THEN 1 ELSE 0 END) AS total,
+       {_START_1S} AS start_time, {_START_1S} + 1000 AS end_time
+FROM as_of WHERE NOT (matched AND proid IS NULL)
+GROUP BY ALL
+"""
+
+SOURCE_TIME_UTC = """
+SELECT dataid, epoch_ms(timezone('Asia/Shanghai', create_time)) AS create_time_ms FROM detail_dump
+"""
+
+_OWNER = """
+owner_hit AS (SELECT mac, arg_max_null(proid, id) AS proid, true AS hit FROM probe_owner GROUP BY mac)
+"""
+
+_COUNT_BY_PROJECT = f"""
+SELECT proid, count(DISTINCT mac) + max(CASE WHEN mac IS NULL THEN 1 ELSE 0 END) AS total,
+       {_START_1S} AS start_time, {_START_1S} + 1000 AS end_time
+FROM (
+  SELECT u.mac, u.dtime, coalesce(o.hit, false) AS matched,
+         CASE WHEN o.hit THEN o.proid ELSE '000' END AS proid
+  FROM rows_in u LEFT JOIN owner_hit o ON u.mmac IS NOT DISTINCT FROM o.mac
+) WHERE NOT (matched AND proid IS NULL)
+GROUP BY ALL
+"""
+
+UV_BACKFILL_FROM_DUMP = f"""WITH {_OWNER}, rows_in AS (
+  SELECT mmac, mac, dtime FROM detail_dump WHERE dtime IS NOT NULL
+)
+{_COUNT_BY_PROJECT}
+"""
+
+UV_DUMP_AND_LOG = f"""WITH {_TYPED}, {_OWNER}, rows_in AS (
+  SELECT mmac, mac, dtime FROM detail_dump WHERE dtime IS NOT NULL
+  UNION ALL
+  SELECT mmac, mac, dtime FROM sighting
+)
+{_COUNT_BY_PROJECT}
+"""
+
+# Current rows of the source table after applying the log in seq order.
+_MIRROR = """
+mparts AS (
+  SELECT seq, value, string_split(topic, '.') AS p FROM change_log
+), msel AS (
+  SELECT seq, value FROM mparts WHERE len(p) >= 3 AND p[2] = 'footfall' AND p[3] = 'data_detail'
+), menv AS (
+  SELECT seq, value::JSON AS j FROM msel
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+), mx AS (
+  SELECT seq, CASE WHEN json_type(j, '$.op') = 'VARCHAR' THEN json_extract_string(j, '$.op') END AS op,
+         CASE WHEN json_type(j, '$.after') = 'OBJECT' THEN json_extract(j, '$.after') END AS a,
+         CASE WHEN json_type(j, '$.before') = 'OBJECT' THEN json_extract(j, '$.before') END AS b
+  FROM menv
+), mkeyed AS (
+  SELECT *,
+    list_filter(list_transform(json_keys(a), lambda k: {'k': k, 'n': replace(replace(lower(k), '_', ''), '-', '')}),
+      lambda e: e.n IN ('dataid', 'ranges', 'rssi0', 'dtime', 'intime', 'mmac', 'rid', 'mac')) AS ab,
+    list_filter(list_transform(json_keys(b), lambda k: {'k': k, 'n': replace(replace(lower(k), '_', ''), '-', '')}),
+      lambda e: e.n IN ('dataid', 'ranges', 'rssi0', 'dtime', 'intime', 'mmac', 'rid', 'mac')) AS bb
+  FROM mx
+), mraw AS (
+  SELECT seq, op, a, b,
+    len(ab) <> len(list_distinct(list_transform(ab, lambda e: e.n))) AS a_collision,
+    len(bb) <> len(list_distinct(list_transform(bb, lambda e: e.n))) AS b_collision,
+    json_extract_string(b, '$."' || list_filter(bb, lambda e: e.n = 'dataid')[1].k || '"') AS b_dataid,
+    json_extract_string(a, '$."' || list_filter(ab, lambda e: e.n = 'dataid')[1].k || '"') AS dataid,
+    json_extract_string(a, '$."' || list_filter(ab, lambda e: e.n = 'ranges')[1].k || '"') AS ranges,
+    json_extract_string(a, '$."' || list_filter(ab, lambda e: e.n = 'rssi0')[1].k || '"') AS rssi0,
+    json_extract_string(a, '$."' || list_filter(ab, lambda e: e.n = 'dtime')[1].k || '"') AS v_dtime,
+    json_extract_string(a, '$."' || list_filter(ab, lambda e: e.n = 'intime')[1].k || '"') AS v_intime,
+    json_extract_string(a, '$."' || list_filter(ab, lambda e: e.n = 'mmac')[1].k || '"') AS mmac,
+    json_extract_string(a, '$."' || list_filter(ab, lambda e: e.n = 'rid')[1].k || '"') AS rid,
+    json_extract_string(a, '$."' || list_filter(ab, lambda e: e.n = 'mac')[1].k || '"') AS mac
+  FROM mkeyed
+), mnum AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(v_dtime, '-?[0-9]+') THEN TRY_CAST(v_dtime AS BIGINT) END AS dtime,
+    CASE WHEN regexp_full_match(v_intime, '-?[0-9]+') THEN TRY_CAST(v_intime AS BIGINT) END AS in_time
+  FROM mraw
+), events AS (
+  SELECT dataid, seq, ranges, rssi0, dtime, in_time, mmac, rid, mac, false AS is_delete
+  FROM mnum
+  WHERE op IN ('c', 'u', 'r') AND a IS NOT NULL AND NOT a_collision AND dataid IS NOT NULL
+    AND NOT (v_dtime IS NOT NULL AND dtime IS NULL) AND NOT (v_intime IS NOT NULL AND in_time IS NULL)
+  UNION ALL
+  SELECT b_dataid, seq, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true
+  FROM mnum WHERE op = 'd' AND b IS NOT NULL AND NOT b_collision AND b_dataid IS NOT NULL
+), latest AS (
+  SELECT *, row_number() OVER (PARTITION BY dataid ORDER BY seq DESC) AS rn FROM events
+), mirror AS (
+  SELECT dataid, ranges, rssi0, dtime, in_time, mmac, rid, mac, seq AS last_seq
+  FROM latest WHERE rn = 1 AND NOT is_delete
+)
+"""
+
+DETAIL_MIRROR = f"""WITH {_MIRROR}
+SELECT * FROM mirror
+"""
+
+UV_OVER_CURRENT_ROWS = f"""WITH {_MIRROR}, {_OWNER}, rows_in AS (
+  SELECT mmac, mac, dtime FROM mirror WHERE dtime IS NOT NULL
+)
+{_COUNT_BY_PROJECT}
+"""
+
+
+def _by_probe(time_col: str, size: int, offset: int, counted: str, name: str) -> str:
+    start = f"({time_col} - ((({time_col} - {offset}) % {size}) + {size}) % {size})"
+    return f"""WITH {_TYPED}
+SELECT mmac, {counted} AS {name}, {start} AS start_time, {start} + {size} AS end_time
+FROM sighting WHERE {time_col} IS NOT NULL
+GROUP BY ALL
+"""
+
+
+_DISTINCT_MAC = "count(DISTINCT mac) + max(CASE WHEN mac IS NULL THEN 1 ELSE 0 END)"
+
+UV_BY_PROBE_SECOND = _by_probe("dtime", 1000, 0, _DISTINCT_MAC, "total")
+UV_BY_PROBE_ARRIVAL = _by_probe("in_time", 2000, 1000, _DISTINCT_MAC, "total")
+
+
+def _with_line(sql: str) -> str:
+    return f"""SELECT mmac, sightings, start_time, end_time,
+       coalesce(mmac, 'null') || ' ' || CAST(sightings AS VARCHAR) AS line
+FROM ({sql})
+"""
+
+
+SIGHTINGS_BY_PROBE_SECOND = _with_line(_by_probe("dtime", 1000, 0, "count(DISTINCT seq)", "sightings"))
+SIGHTINGS_BY_PROBE_ARRIVAL = _with_line(_by_probe("in_time", 2000, 1000, "count(DISTINCT seq)", "sightings"))
+
+UV_BY_PROJECT_OFFSET_WINDOW = f"""WITH {_TYPED}
+SELECT proid, {_DISTINCT_MAC} AS total,
+       (dtime - (((dtime - 1000) % 2000) + 2000) % 2000) AS start_time,
+       (dtime - (((dtime - 1000) % 2000) + 2000) % 2000) + 2000 AS end_time
+FROM enriched WHERE NOT (matched AND proid IS NULL)
+GROUP BY ALL
+"""
+
+UV_REPORT_LINES = f"""SELECT 'UvCount{{mmac=''' || proid || ''', total=' || CAST(total AS VARCHAR)
+       || ', startTime=' || CAST(start_time AS VARCHAR) || ', endTime=' || CAST(end_time AS VARCHAR) || '}}' AS line
+FROM ({UV_BY_PROJECT_SECOND})
+"""
