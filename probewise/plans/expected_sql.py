@@ -376,3 +376,17 @@ UV_REPORT_LINES = f"""SELECT 'UvCount{{mmac=''' || proid || ''', total=' || CAST
        || ', startTime=' || CAST(start_time AS VARCHAR) || ', endTime=' || CAST(end_time AS VARCHAR) || '}}' AS line
 FROM ({UV_BY_PROJECT_SECOND})
 """
+
+# Streaming forms, run over the whole log in one trigger.
+CHANGE_LOG_INGEST_STREAM = TYPED_DETAIL
+
+LOOKUP_LIVE_REFRESH = LOOKUP_REFRESH
+
+UV_BY_PROJECT_STREAM = f"""WITH {_TYPED}, counted AS (
+  SELECT * FROM enriched WHERE NOT (matched AND proid IS NULL)
+), windows AS (
+  SELECT proid, {_DISTINCT_MAC} AS total, {_START_1S} AS start_time, {_START_1S} + 1000 AS end_time
+  FROM counted GROUP BY ALL
+)
+SELECT * FROM windows WHERE end_time <= (SELECT max(dtime) FROM counted)
+"""
