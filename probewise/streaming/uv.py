@@ -76,10 +76,10 @@ def dropped_late(query: StreamingQuery) -> int:
     """Sightings the query dropped as late, over its retained progress reports."""
     total = 0
     for progress in query.recentProgress:
-        ops = progress.get("stateOperators") or []
-        if ops:
-            # The first stateful operator sees every row; later ones only its output.
-            total += int(ops[0].get("numRowsDroppedByWatermark", 0))
+        # A row dropped by one stateful operator never reaches the next, so
+        # the drops of all operators add up without double counting.
+        for op in progress.get("stateOperators") or []:
+            total += int(op.get("numRowsDroppedByWatermark", 0))
     return total
 
 
