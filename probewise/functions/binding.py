@@ -36,25 +36,25 @@ def normalise_key(key: Column) -> Column:
     return F.translate(F.lower(key), "_-", "")
 
 
-def bound_entries(after: Column) -> Column:
-    """``array<struct<k, v>>`` of the after-image entries that bind a column."""
+def bound_members(after: Column) -> Column:
+    """The after-image entries whose key binds one of the columns."""
     names = list(BIND_KEYS.values())
-    pairs = F.zip_with(
-        F.transform(F.map_keys(after), normalise_key),
-        F.map_values(after),
-        lambda k, v: F.struct(k.alias("k"), v.alias("v")),
-    )
-    return F.filter(pairs, lambda e: e["k"].isin(names))
+    return F.map_filter(after, lambda k, v: normalise_key(k).isin(names))
 
 
-def has_collision(entries: Column) -> Column:
+def bound_keys(members: Column) -> Column:
+    """Normalised keys of the bound entries, in entry order."""
+    return F.transform(F.map_keys(members), normalise_key)
+
+
+def has_collision(keys: Column) -> Column:
     """True when two entries bind the same column."""
-    return F.size(entries) > F.size(F.array_distinct(F.transform(entries, lambda e: e["k"])))
+    return F.size(keys) > F.size(F.array_distinct(keys))
 
 
-def bound_map(entries: Column, collision: Column) -> Column:
-    """Normalised key to value, NULL when the keys collide."""
-    return F.when(~collision, F.map_from_entries(entries))
+def bound_map(members: Column, keys: Column, collision: Column) -> Column:
+    """Normalised key to raw value, NULL when the keys collide."""
+    return F.when(~collision, F.map_from_arrays(keys, F.map_values(members)))
 
 
 def integer_value(text: Column) -> Column:

@@ -28,14 +28,25 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 OP_NAMES = {"c": "CREATE", "u": "UPDATE", "d": "DELETE", "r": "READ"}
 
 
-def topic_parts(topic: str | Column = "topic") -> Column:
-    """The topic split at every '.', keeping empty parts."""
-    return F.split(F.col(topic) if isinstance(topic, str) else topic, "[.]", -1)
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def topic_part_count(topic: str | Column = "topic") -> Column:
+    """Number of '.'-separated parts of the topic (empty parts count)."""
+    t = _col(topic)
+    return F.length(t) - F.length(F.replace(t, F.lit("."), F.lit(""))) + F.lit(1)
 
 
 def topic_part(n: int, topic: str | Column = "topic") -> Column:
-    """The n-th (1-based) part of the topic, NULL when there are fewer parts."""
-    return F.try_element_at(topic_parts(topic), F.lit(n))
+    """The n-th (1-based) part of the topic, NULL when there are fewer parts.
+
+    Plain substring search, no regular expression: this runs on every record
+    before anything else.
+    """
+    t = _col(topic)
+    part = F.substring_index(F.substring_index(t, ".", n), ".", -1)
+    return F.when(topic_part_count(t) >= n, part)
 
 
 def parse_envelope(value: str | Column = "value", with_before: bool = False) -> Column:

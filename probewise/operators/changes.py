@@ -34,7 +34,7 @@ def _selected(databases: Sequence[str], tables: Sequence[str]) -> Column:
     db = envelope.topic_part(2)
     table = envelope.topic_part(3)
     return (
-        (F.size(envelope.topic_parts()) >= 3)
+        (envelope.topic_part_count() >= 3)
         & db.isin(list(databases))
         & F.concat_ws(".", db, table).isin(list(tables))
     )
@@ -122,7 +122,7 @@ def _detail_candidates(
     log: DataFrame, databases: Sequence[str], tables: Sequence[str]
 ) -> DataFrame:
     """Records of the selected tables, plus those whose topic is too short to tell."""
-    short = F.size(envelope.topic_parts()) < 3
+    short = envelope.topic_part_count() < 3
     return log.filter(short | _selected(databases, tables))
 
 
@@ -138,15 +138,15 @@ def bind_records(log: DataFrame, keep: Sequence[str] = ("seq",), with_before: bo
         log.select(
             *keep,
             *([] if "value" in keep else ["value"]),
-            F.size(envelope.topic_parts()).alias("_parts"),
+            envelope.topic_part_count().alias("_parts"),
             env.alias("_env"),
         )
         .withColumn("_object", envelope.is_json_object(F.col("_env"), "value"))
-        .withColumn("_entries", binding.bound_entries(F.col("_env.after")))
+        .withColumn("_bound", binding.bound_members(F.col("_env.after")))
+        .withColumn("_keys", binding.bound_keys(F.col("_bound")))
     )
-    collision = binding.has_collision(F.col("_entries"))
-    staged = staged.withColumn("_collision", collision).withColumn(
-        "_fields", binding.bound_map(F.col("_entries"), F.col("_collision"))
+    staged = staged.withColumn("_collision", binding.has_collision(F.col("_keys"))).withColumn(
+        "_fields", binding.bound_map(F.col("_bound"), F.col("_keys"), F.col("_collision"))
     )
     fields = F.col("_fields")
     typed = binding.bind_columns(fields)

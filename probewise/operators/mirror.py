@@ -33,8 +33,9 @@ def change_events(log: DataFrame) -> DataFrame:
         & (F.col("reject_reason").isNull() | (F.col("reject_reason") == "null_dtime"))
         & F.col("dataid").isNotNull()
     ).select("dataid", "seq", *[c for c in SIGHTING_COLUMNS if c != "dataid"], F.lit(False).alias("is_delete"))
-    entries = binding.bound_entries(F.col("before"))
-    before_key = binding.bound_map(entries, binding.has_collision(entries))["dataid"]
+    members = binding.bound_members(F.col("before"))
+    keys = binding.bound_keys(members)
+    before_key = binding.bound_map(members, keys, binding.has_collision(keys))["dataid"]
     deletes = bound.filter((F.col("op") == "d") & F.col("before").isNotNull()).select(
         before_key.alias("dataid"),
         "seq",

@@ -30,7 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) before running jobs"
         )
     root = tempfile.mkdtemp(prefix="probewise-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
