@@ -49,25 +49,32 @@ def approx_distinct_per_window(
     time_col: str = "dtime",
     size_ms: int = 1000,
     offset_ms: int = 0,
-    rsd: float = 0.02,
+    lg_config_k: int = 12,
 ) -> DataFrame:
-    """``key, total_approx, start_time, end_time`` with a HyperLogLog++ sketch.
+    """``key, total_approx, start_time, end_time`` from a mergeable HLL sketch.
 
-    Memory per group is bounded by ``rsd`` (relative standard error) instead of
-    the number of devices. NULL devices are counted exactly, as one value.
+    Memory per group is bounded by ``2^lg_config_k`` registers whatever the
+    number of devices (relative standard error about ``1.04 / 2^(lg_config_k/2)``,
+    1.6% by default). Small groups keep an exact list of hashed devices, so
+    windows with a handful of devices come out exact. NULL devices are counted
+    exactly, as one value.
     """
     v = F.col(value)
+    # The sketch skips empty strings, but an empty device id is a device of its
+    # own; a fixed prefix keeps every value non-empty and distinct.
+    item = F.concat(F.lit("d:"), v.cast("string"))
     return (
         _with_window(df.select(key, value, time_col), time_col, size_ms, offset_ms)
         .groupBy(key, "start_time")
         .agg(
-            (F.approx_count_distinct(v, rsd) + F.max(F.when(v.isNull(), 1).otherwise(0)))
-            .cast("bigint")
-            .alias("total_approx")
+            F.hll_sketch_agg(item, lg_config_k).alias("_sketch"),
+            F.max(F.when(v.isNull(), 1).otherwise(0)).alias("_null"),
         )
         .select(
             key,
-            F.greatest(F.col("total_approx"), F.lit(1)).alias("total_approx"),
+            F.greatest(
+                F.round(F.hll_sketch_estimate("_sketch")).cast("bigint") + F.col("_null"), F.lit(1)
+            ).alias("total_approx"),
             "start_time",
             (F.col("start_time") + F.lit(size_ms)).alias("end_time"),
         )

@@ -75,12 +75,12 @@ def uv_by_project_offset_window(
     )
 
 
-def uv_by_project_approx(spark: SparkSession, tables_dir: str, window_ms: int = 1000, rsd: float = 0.02) -> DataFrame:
+def uv_by_project_approx(spark: SparkSession, tables_dir: str, window_ms: int = 1000, lg_config_k: int = 12) -> DataFrame:
     """Approximate distinct devices per project and window with bounded memory."""
     run = run_folder(spark, "uv_by_project_approx")
     snap, rows = _project_sightings(spark, tables_dir, run)
     return counting.approx_distinct_per_window(
-        countable(enrich(rows, snap)), "proid", size_ms=window_ms, rsd=rsd
+        countable(enrich(rows, snap)), "proid", size_ms=window_ms, lg_config_k=lg_config_k
     )
 
 

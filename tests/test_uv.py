@@ -116,6 +116,7 @@ def test_approx_matches_groups_and_stays_close(spark):
         for i in range(n):
             data.append(("P%d" % (w % 4), "dev-%d" % rnd.randrange(n * 2), w * 1000 + rnd.randrange(1000)))
         data.append(("P%d" % (w % 4), None, w * 1000))
+        data.append(("P%d" % (w % 4), "", w * 1000 + 1))  # an empty device id is a device
     rows = spark.createDataFrame(data, "proid string, mac string, dtime long")
     exact = {(r["proid"], r["start_time"]): r["total"] for r in counting.distinct_per_window(rows, "proid").collect()}
     approx = {(r["proid"], r["start_time"]): r["total_approx"] for r in counting.approx_distinct_per_window(rows, "proid").collect()}
@@ -124,6 +125,8 @@ def test_approx_matches_groups_and_stays_close(spark):
     assert all(approx[k] >= 1 for k in approx)
     assert max(errors) <= 0.30
     assert sum(e <= 0.10 for e in errors) >= 0.95 * len(errors)
+    small = [k for k in exact if exact[k] <= 100]
+    assert small and all(approx[k] == exact[k] for k in small)
 
 
 def test_sighting_counts_are_at_least_devices(spark, scratch):
