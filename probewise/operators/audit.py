@@ -46,25 +46,24 @@ def arrival_lag_by_probe(sighting_rows: DataFrame) -> DataFrame:
     )
 
 
-def late_sightings(
+def mark_late(
     sighting_rows: DataFrame,
     window_ms: int = 1000,
     block_positions: int = DEFAULT_BLOCK_POSITIONS,
 ) -> DataFrame:
-    """``seq, dtime, watermark`` for sightings a zero-delay stream reading the
-    log in order would drop: the watermark (largest earlier ``dtime``) has
-    already reached the end of the sighting's window.
+    """Distinct sightings with ``watermark`` and ``late``, as a zero-delay
+    event-time stream reading the log in ``seq`` order would see them.
+
+    The watermark of a sighting is the largest ``dtime`` of any sighting with
+    a smaller ``seq``; it is late when that watermark has already reached the
+    end of its window. Replayed copies of a position collapse to one row.
 
     The running maximum over the whole log is computed without gathering the
     log in one task: positions are cut into fixed blocks, each block takes a
     running maximum of its own, and a small table of block maxima supplies
     what came before each block.
     """
-    s = (
-        sighting_rows.select("seq", "dtime")
-        .distinct()
-        .withColumn("_blk", F.expr(f"seq div {int(block_positions)}"))
-    )
+    s = sighting_rows.distinct().withColumn("_blk", F.expr(f"seq div {int(block_positions)}"))
     within = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     s = s.withColumn("_prev_in_block", F.max("dtime").over(within))
     block_max = s.groupBy("_blk").agg(F.max("dtime").alias("_blk_max"))
@@ -73,11 +72,52 @@ def late_sightings(
     # adaptive execution once its size is known.
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("_blk", F.max("_blk_max").over(before).alias("_prev_blocks"))
-    joined = s.join(prefix, "_blk")
     watermark = F.greatest(F.col("_prev_in_block"), F.col("_prev_blocks"))
     end = window_start(F.col("dtime"), window_ms) + F.lit(window_ms)
     return (
-        joined.withColumn("watermark", watermark)
-        .filter(F.col("watermark").isNotNull() & (end <= F.col("watermark")))
-        .select("seq", "dtime", "watermark")
+        s.join(prefix, "_blk")
+        .withColumn("watermark", watermark)
+        .withColumn("late", F.col("watermark").isNotNull() & (end <= F.col("watermark")))
+        .drop("_blk", "_prev_in_block", "_prev_blocks")
+    )
+
+
+def late_sightings(
+    sighting_rows: DataFrame,
+    window_ms: int = 1000,
+    block_positions: int = DEFAULT_BLOCK_POSITIONS,
+) -> DataFrame:
+    """``seq, dtime, watermark`` for sightings a zero-delay event-time stream
+    reading the log in order would drop as late."""
+    marked = mark_late(sighting_rows.select("seq", "dtime"), window_ms, block_positions)
+    return marked.filter(F.col("late")).select("seq", "dtime", "watermark")
+
+
+def stream_loss_by_window(marked: DataFrame, key: str = "proid", window_ms: int = 1000) -> DataFrame:
+    """``key, start_time, end_time, total, on_time_total, late_sightings``.
+
+    ``total`` counts distinct devices over all sightings of the window,
+    ``on_time_total`` over those the stream would keep (NULL counts once in
+    both), ``late_sightings`` the distinct positions it would drop. A device
+    counts as on time when any of its sightings in the window is on time.
+    """
+    per_device = (
+        marked.withColumn("start_time", window_start(F.col("dtime"), window_ms))
+        .groupBy(key, "start_time", "mac")
+        .agg(
+            F.max(~F.col("late")).alias("_on_time"),
+            F.count(F.when(F.col("late"), 1)).alias("_late"),
+        )
+    )
+    return per_device.groupBy(key, "start_time").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count(F.when(F.col("_on_time"), 1)).alias("on_time_total"),
+        F.sum("_late").cast("bigint").alias("late_sightings"),
+    ).select(
+        key,
+        "start_time",
+        (F.col("start_time") + F.lit(window_ms)).alias("end_time"),
+        "total",
+        "on_time_total",
+        "late_sightings",
     )

@@ -390,3 +390,27 @@ UV_BY_PROJECT_STREAM = f"""WITH {_TYPED}, counted AS (
 )
 SELECT * FROM windows WHERE end_time <= (SELECT max(dtime) FROM counted)
 """
+
+UV_BY_PROJECT_MINUTE = f"""WITH {_TYPED}
+SELECT proid, {_DISTINCT_MAC} AS total,
+       (dtime - ((dtime % 60000) + 60000) % 60000) AS start_time,
+       (dtime - ((dtime % 60000) + 60000) % 60000) + 60000 AS end_time
+FROM enriched WHERE NOT (matched AND proid IS NULL)
+GROUP BY ALL
+"""
+
+STREAM_LOSS_BY_WINDOW = f"""WITH {_TYPED}, counted AS (
+  SELECT DISTINCT seq, dtime, proid, mac FROM enriched WHERE NOT (matched AND proid IS NULL)
+), marked AS (
+  SELECT *, max(dtime) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM counted
+), flagged AS (
+  SELECT *, coalesce({_START_1S} + 1000 <= watermark, false) AS late FROM marked
+)
+SELECT proid, {_START_1S} AS start_time, {_START_1S} + 1000 AS end_time,
+       {_DISTINCT_MAC} AS total,
+       count(DISTINCT mac) FILTER (WHERE NOT late) + max(CASE WHEN mac IS NULL AND NOT late THEN 1 ELSE 0 END) AS on_time_total,
+       count(*) FILTER (WHERE late) AS late_sightings
+FROM flagged
+GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewise.functions import render
-from probewise.operators import changes, counting, dimension
+from probewise.operators import audit, changes, counting, dimension
 from probewise.plans import ingest as ingest_stage
 from probewise.session import run_folder
 from probewise.sources import files
@@ -128,3 +128,24 @@ def sightings_by_probe_arrival(
         arrived, "mmac", time_col="in_time", size_ms=size_ms, offset_ms=offset_ms
     )
     return counts.withColumn("line", render.key_count_line(F.col("mmac"), F.col("sightings")))
+
+
+def uv_by_project_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct devices per project per minute, for dashboards that read
+    coarser windows; counted from the sightings, not summed from seconds."""
+    return uv_by_project_second(spark, tables_dir, window_ms=60_000)
+
+
+def stream_loss_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the zero-delay live stream loses against the backfill, per project
+    and 1-second window: exact total, on-time total and dropped sightings.
+
+    Lateness is judged as the live stream judges it with one record per
+    trigger, in log order: the watermark is the largest time of the counted
+    sightings before it. Use it to pick the tolerated disorder of the live job.
+    """
+    run = run_folder(spark, "stream_loss_by_window")
+    snap, rows = _project_sightings(spark, tables_dir, run)
+    enriched = countable(enrich(rows.select("seq", "dtime", "mmac", "mac"), snap))
+    marked = audit.mark_late(enriched.select("seq", "dtime", "proid", "mac"))
+    return audit.stream_loss_by_window(marked, "proid")
