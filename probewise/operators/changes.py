@@ -118,7 +118,7 @@ def after_image(log: DataFrame) -> DataFrame:
     )
 
 
-def _detail_candidates(
+def detail_candidates(
     log: DataFrame, databases: Sequence[str], tables: Sequence[str]
 ) -> DataFrame:
     """Records of the selected tables, plus those whose topic is too short to tell."""
@@ -199,7 +199,7 @@ def typed_detail(
     reason with NULL typed columns. With ``strict=True`` the job fails on the
     first rejected record instead.
     """
-    bound = bind_records(_detail_candidates(log, databases, tables))
+    bound = bind_records(detail_candidates(log, databases, tables))
     reason = F.col("reject_reason")
     nulls = {c: F.when(reason.isNull(), F.col(c)) for c in SIGHTING_COLUMNS}
     out = bound.select("seq", *[nulls[c].alias(c) for c in SIGHTING_COLUMNS], "reject_reason")

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest snapshot, in rows, that is broadcast to every executor. Rows are two
-# short strings, so this bounds the broadcast to a few tens of megabytes.
+# Largest snapshot broadcast to every executor, in rows and in bytes of key
+# and project text; past either limit the lookup is a shuffle join.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 # Project given to sightings of probes the dimension does not know.
 UNKNOWN_PROJECT = "000"
@@ -36,9 +37,21 @@ def freeze(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when the side is known to hold at most ``limit`` rows."""
-    return F.broadcast(df) if rows <= limit else df
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Rows and bytes of string payload of a small table, in one pass."""
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, t in df.dtypes if t == "string"]
+    payload = sum(text[1:], text[0]) if text else F.lit(0)
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(payload), F.lit(0))).first()
+    return int(rows), int(size)
+
+
+def broadcast_if_small(
+    df: DataFrame, rows: int, size: int | None = None,
+    row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT,
+) -> DataFrame:
+    """Hint a broadcast only when the side is known to fit both limits."""
+    fits = rows <= row_limit and (size is None or size <= byte_limit)
+    return F.broadcast(df) if fits else df
 
 
 def dimension_conflicts(owner: DataFrame) -> DataFrame:
@@ -59,6 +72,7 @@ def lookup_default(
     snapshot: DataFrame,
     snapshot_rows: int | None = None,
     default: str = UNKNOWN_PROJECT,
+    snapshot_bytes: int | None = None,
 ) -> DataFrame:
     """Add ``proid`` and ``matched`` to every sighting; one row out per row in.
 
@@ -69,7 +83,7 @@ def lookup_default(
     """
     dim = snapshot.select(F.col("mac").alias("_dim_mac"), F.col("proid").alias("_dim_proid"), F.lit(True).alias("_hit"))
     if snapshot_rows is not None:
-        dim = broadcast_if_small(dim, snapshot_rows)
+        dim = broadcast_if_small(dim, snapshot_rows, snapshot_bytes)
     joined = sighting_rows.join(dim, sighting_rows["mmac"].eqNullSafe(dim["_dim_mac"]), "left")
     matched = F.col("_hit").isNotNull()
     return joined.select(
@@ -79,7 +93,9 @@ def lookup_default(
     )
 
 
-def unmatched_probes(sighting_rows: DataFrame, snapshot: DataFrame, snapshot_rows: int | None = None) -> DataFrame:
+def unmatched_probes(
+    sighting_rows: DataFrame, snapshot: DataFrame, snapshot_rows: int | None = None, snapshot_bytes: int | None = None
+) -> DataFrame:
     """``mmac, sightings, devices`` for probes with no owner row at all.
 
     ``sightings`` counts distinct ``seq``; ``devices`` counts distinct ``mac``
@@ -88,7 +104,7 @@ def unmatched_probes(sighting_rows: DataFrame, snapshot: DataFrame, snapshot_row
     """
     dim = snapshot.select(F.col("mac").alias("_dim_mac"))
     if snapshot_rows is not None:
-        dim = broadcast_if_small(dim, snapshot_rows)
+        dim = broadcast_if_small(dim, snapshot_rows, snapshot_bytes)
     missing = sighting_rows.join(dim, sighting_rows["mmac"].eqNullSafe(dim["_dim_mac"]), "left_anti")
     return missing.groupBy("mmac").agg(
         F.count_distinct("seq").alias("sightings"),

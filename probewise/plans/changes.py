@@ -114,7 +114,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = spark.read.parquet(staged.path)
     sight = table.filter(F.col("status") == ingest_stage.SIGHTING).select("seq", "topic", "mmac")
     null_project = (
-        dimension.lookup_default(sight, snap.df, snap.rows)
+        dimension.lookup_default(sight, snap.df, snap.rows, snapshot_bytes=snap.bytes)
         .filter(F.col("matched") & F.col("proid").isNull())
         .select("topic", F.lit("null_project").alias("reject_reason"))
     )

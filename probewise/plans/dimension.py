@@ -38,7 +38,7 @@ def lookup_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "lookup_default")
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
     rows = changes.sighting_rows(files.read_change_log(spark, tables_dir))
-    return write_result(spark, dimension.lookup_default(rows, snap.df, snap.rows), f"{run}/enriched")
+    return write_result(spark, dimension.lookup_default(rows, snap.df, snap.rows, snapshot_bytes=snap.bytes), f"{run}/enriched")
 
 
 def unmatched_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def unmatched_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "unmatched_probes")
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
     rows = changes.sighting_rows(files.read_change_log(spark, tables_dir))
-    return dimension.unmatched_probes(rows, snap.df, snap.rows)
+    return dimension.unmatched_probes(rows, snap.df, snap.rows, snap.bytes)
 
 
 def dimension_scan(

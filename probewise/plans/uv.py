@@ -18,16 +18,16 @@ from probewise.sources import files
 
 
 class Snapshot:
-    """A frozen owner dimension and its row count, for the broadcast check."""
+    """A frozen owner dimension with its measured size, for the broadcast check."""
 
     def __init__(self, spark: SparkSession, owner: DataFrame, path: str):
         self.df = dimension.freeze(spark, dimension.dim_snapshot(owner), path)
-        self.rows = self.df.count()
+        self.rows, self.bytes = dimension.measure(self.df)
 
 
 def enrich(sightings: DataFrame, snap: Snapshot) -> DataFrame:
     """Sightings with ``proid`` and ``matched`` from the snapshot."""
-    return dimension.lookup_default(sightings, snap.df, snap.rows)
+    return dimension.lookup_default(sightings, snap.df, snap.rows, snapshot_bytes=snap.bytes)
 
 
 def countable(enriched: DataFrame) -> DataFrame:

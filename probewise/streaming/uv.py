@@ -72,6 +72,21 @@ def uv_stream(
     )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB instead of the JVM heap.
+
+    State holds one row per (window, project, device) until the window closes;
+    with many devices per window that outgrows executor memory, which RocksDB
+    spills to local disk and checkpoints incrementally. Set before the first
+    start of a query: the choice is recorded in its checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def dropped_late(query: StreamingQuery) -> int:
     """Sightings the query dropped as late, over its retained progress reports."""
     total = 0
