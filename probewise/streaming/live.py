@@ -9,9 +9,11 @@ past its end, so windows close as the clock advances.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,13 +76,21 @@ def append_batches(
     trigger: dict | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Append each micro-batch (optionally transformed) to a Parquet table,
-    one folder per batch id. A batch replayed after a restart finds its folder
-    committed and is not written again, so each batch lands exactly once."""
+    """Append each micro-batch (optionally transformed) to a Parquet table.
+
+    Each attempt at a batch writes its own folder ``batch_id=<id>/attempt=<x>``.
+    A batch replayed after a restart is skipped once an earlier attempt
+    committed (Spark's ``_SUCCESS`` marker), so each batch lands exactly once;
+    an attempt cut short leaves only a hidden ``_temporary`` folder, which
+    readers ignore, and is simply written again. Nothing is ever deleted.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{table_path}/batch_id={batch_id}"
+        if _committed(batch.sparkSession, folder):
+            return
         out = transform(batch) if transform else batch
-        out.write.mode("ignore").parquet(f"{table_path}/batch_id={batch_id}")
+        out.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
 
     return (
         stream.writeStream.foreachBatch(write)
@@ -91,6 +101,24 @@ def append_batches(
     )
 
 
+def _committed(spark: SparkSession, batch_folder: str) -> bool:
+    """True when some attempt at this batch finished its write."""
+    try:
+        spark.read.format("text").load(f"{batch_folder}/*/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def read_batches(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
+    """The committed rows of a table written by :func:`append_batches`, with
+    ``batch_id``; the attempt folder is dropped."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(f"{schema}, batch_id bigint, attempt string")
+    return reader.parquet(table_path).drop("attempt")
+
+
 def refreshing_lookup(load_config: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
     """A micro-batch transform that reloads the configuration on every batch
     and keys each sighting by the configuration in force when it arrived."""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from probewise.functions.render import uv_line
 from probewise.functions.timefmt import millis_to_timestamp
 from probewise.plans.uv import Snapshot, countable, enrich
 from probewise.streaming.ingest import DEFAULT_TRIGGER
@@ -72,6 +73,23 @@ def uv_stream(
     )
 
 
+def report_lines(
+    counts: DataFrame, checkpoint: str, path: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Print each final window as ``UvCount{mmac='P', total=T, startTime=S, endTime=E}``.
+
+    Lines go to a text sink under ``path``, or to the console without one.
+    """
+    lines = counts.select(
+        uv_line(F.col("proid"), F.col("total"), F.col("start_time"), F.col("end_time")).alias("value")
+    )
+    writer = lines.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
+    if path is None:
+        return writer.format("console").option("truncate", "false").start()
+    return writer.format("text").start(path)
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
