@@ -21,24 +21,30 @@ def source_time_utc(spark: SparkSession, tables_dir: str, zone: str = SOURCE_TIM
     return dump.select("dataid", local_to_epoch_ms(F.col("create_time"), zone).alias("create_time_ms"))
 
 
-def dump_sightings(spark: SparkSession, tables_dir: str, quarantine_path: str) -> DataFrame:
-    """Exported rows usable as sightings; rows without ``dtime`` are written to
-    a quarantine with their reason."""
+def dump_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported rows that can be sightings: those with a ``dtime``."""
+    return files.read_detail_dump(spark, tables_dir).filter(F.col("dtime").isNotNull())
+
+
+def dump_quarantine(spark: SparkSession, tables_dir: str, snap: Snapshot) -> DataFrame:
+    """Exported rows that are not counted, with their reason: ``null_dtime``,
+    or ``null_project`` when the probe's owner row has a NULL project."""
     dump = files.read_detail_dump(spark, tables_dir)
-    (
-        dump.filter(F.col("dtime").isNull())
-        .withColumn("reject_reason", F.lit("null_dtime"))
-        .write.mode("errorifexists")
-        .parquet(quarantine_path)
+    no_time = dump.filter(F.col("dtime").isNull()).withColumn("reject_reason", F.lit("null_dtime"))
+    enriched = enrich(dump.filter(F.col("dtime").isNotNull()), snap)
+    no_project = enriched.filter(F.col("matched") & F.col("proid").isNull()).select(
+        *dump.columns, F.lit("null_project").alias("reject_reason")
     )
-    return dump.filter(F.col("dtime").isNotNull())
+    return no_time.unionByName(no_project)
 
 
 def uv_backfill_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact distinct devices per project per 1-second window over the export."""
+    """Exact distinct devices per project per 1-second window over the export;
+    rejected rows are written to a quarantine with their reason."""
     run = run_folder(spark, "uv_backfill_from_dump")
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
-    rows = dump_sightings(spark, tables_dir, f"{run}/quarantine").select(*_SIGHTING_KEYS)
+    dump_quarantine(spark, tables_dir, snap).write.mode("errorifexists").parquet(f"{run}/quarantine")
+    rows = dump_sightings(spark, tables_dir).select(*_SIGHTING_KEYS)
     result = counting.distinct_per_window(countable(enrich(rows, snap)), "proid")
     return write_result(spark, result, f"{run}/result")
 
@@ -48,7 +54,8 @@ def uv_dump_and_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     in both within a window counts once."""
     run = run_folder(spark, "uv_dump_and_log")
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
-    dump = dump_sightings(spark, tables_dir, f"{run}/quarantine").select(*_SIGHTING_KEYS)
+    dump_quarantine(spark, tables_dir, snap).write.mode("errorifexists").parquet(f"{run}/quarantine")
+    dump = dump_sightings(spark, tables_dir).select(*_SIGHTING_KEYS)
     log = changes.sighting_rows(files.read_change_log(spark, tables_dir)).select(*_SIGHTING_KEYS)
     result = counting.distinct_per_window(countable(enrich(dump.unionByName(log), snap)), "proid")
     return write_result(spark, result, f"{run}/result")
