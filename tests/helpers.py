@@ -38,7 +38,7 @@ def change_log(spark: SparkSession, rows) -> DataFrame:
 
 def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> str:
     for name, df in tables.items():
-        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        df.write.parquet(f"{folder}/{name}.parquet")
     return folder
 
 
