@@ -95,3 +95,45 @@ def distinct_rows_per_window(
     Counting distinct log positions makes replayed records count once.
     """
     return distinct_per_window(df, key, id_col, time_col, size_ms, offset_ms, count_name)
+
+
+def sketch_per_window(
+    df: DataFrame,
+    key: str,
+    value: str = "mac",
+    time_col: str = "dtime",
+    size_ms: int = 1000,
+    lg_config_k: int = 12,
+) -> DataFrame:
+    """``key, start_time, sketch, has_null``: one mergeable HLL sketch of the
+    devices per key and window, to be stored and rolled up later."""
+    v = F.col(value)
+    item = F.concat(F.lit("d:"), v.cast("string"))
+    return (
+        _with_window(df.select(key, value, time_col), time_col, size_ms, 0)
+        .groupBy(key, "start_time")
+        .agg(
+            F.hll_sketch_agg(item, lg_config_k).alias("sketch"),
+            F.max(v.isNull()).alias("has_null"),
+        )
+    )
+
+
+def rollup_sketches(sketches: DataFrame, key: str, size_ms: int) -> DataFrame:
+    """``key, total_approx, start_time, end_time`` for coarser windows, by
+    merging stored per-window sketches; the finer windows must divide
+    ``size_ms``. No sighting is read again."""
+    coarse = sketches.withColumn("start_time", window_start(F.col("start_time"), size_ms))
+    return (
+        coarse.groupBy(key, "start_time")
+        .agg(F.hll_union_agg("sketch").alias("_sketch"), F.max("has_null").alias("_null"))
+        .select(
+            key,
+            (
+                F.round(F.hll_sketch_estimate("_sketch")).cast("bigint")
+                + F.col("_null").cast("bigint")
+            ).alias("total_approx"),
+            "start_time",
+            (F.col("start_time") + F.lit(size_ms)).alias("end_time"),
+        )
+    )

@@ -149,3 +149,18 @@ def stream_loss_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched = countable(enrich(rows.select("seq", "dtime", "mmac", "mac"), snap))
     marked = audit.mark_late(enriched.select("seq", "dtime", "proid", "mac"))
     return audit.stream_loss_by_window(marked, "proid")
+
+
+def uv_by_project_hour_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct devices per project per hour, rolled up from
+    stored per-second sketches (relative standard error about 1.6%).
+
+    The per-second sketches are written once as a table; any coarser window
+    is then a merge of small binary sketches instead of a new pass over the
+    sightings.
+    """
+    run = run_folder(spark, "uv_by_project_hour_sketch")
+    snap, rows = _project_sightings(spark, tables_dir, run)
+    sketches = counting.sketch_per_window(countable(enrich(rows, snap)), "proid")
+    stored = write_result(spark, sketches, f"{run}/sketches_1s")
+    return counting.rollup_sketches(stored, "proid", 3_600_000)

@@ -137,3 +137,14 @@ def test_sighting_counts_are_at_least_devices(spark, scratch):
     assert set(devices) == set(sightings)
     assert all(sightings[k] >= devices[k] for k in devices)
     assert sightings[("p1", 2000)] == 1  # the replayed record counts once
+
+
+def test_hourly_rollup_of_second_sketches_is_close_to_exact(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    approx = {(r["proid"], r["start_time"]): r["total_approx"] for r in uv.uv_by_project_hour_sketch(spark, folder).collect()}
+    exact_df = uv.uv_by_project_second(spark, folder, window_ms=3_600_000)
+    exact = {(r["proid"], r["start_time"]): r["total"] for r in exact_df.collect()}
+    assert set(approx) == set(exact)
+    errors = [abs(approx[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errors) <= 0.10
+    assert all(r["end_time"] - r["start_time"] == 3_600_000 for r in uv.uv_by_project_hour_sketch(spark, folder).collect())
