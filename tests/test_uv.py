@@ -148,3 +148,13 @@ def test_hourly_rollup_of_second_sketches_is_close_to_exact(spark, data_root):
     errors = [abs(approx[k] - exact[k]) / exact[k] for k in exact]
     assert max(errors) <= 0.10
     assert all(r["end_time"] - r["start_time"] == 3_600_000 for r in uv.uv_by_project_hour_sketch(spark, folder).collect())
+
+
+def test_snapshot_is_frozen_for_the_run(spark, scratch):
+    owner_path = f"{scratch}/owner"
+    spark.createDataFrame([(1, "p1", "A", None, None)], schemas.PROBE_OWNER).write.parquet(owner_path)
+    snap = uv.Snapshot(spark, spark.read.schema(schemas.PROBE_OWNER).parquet(owner_path), f"{scratch}/snap")
+    # The owner table changes while the job runs.
+    spark.createDataFrame([(2, "p1", "B", None, None)], schemas.PROBE_OWNER).write.mode("append").parquet(owner_path)
+    assert [tuple(r) for r in snap.df.collect()] == [("p1", "A")]
+    assert (snap.rows, snap.bytes) == (1, 3)
