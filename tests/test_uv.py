@@ -158,3 +158,13 @@ def test_snapshot_is_frozen_for_the_run(spark, scratch):
     spark.createDataFrame([(2, "p1", "B", None, None)], schemas.PROBE_OWNER).write.mode("append").parquet(owner_path)
     assert [tuple(r) for r in snap.df.collect()] == [("p1", "A")]
     assert (snap.rows, snap.bytes) == (1, 3)
+
+
+def test_replaying_the_whole_log_changes_no_count(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    log = spark.read.schema(schemas.CHANGE_LOG).parquet(f"{folder}/change_log.parquet")
+    owner = spark.read.schema(schemas.PROBE_OWNER).parquet(f"{folder}/probe_owner.parquet")
+    doubled = write_tables(spark, f"{scratch}/doubled", change_log=log.unionByName(log), probe_owner=owner)
+    once = uv.uv_by_project_second(spark, folder).collect()
+    twice = uv.uv_by_project_second(spark, doubled).collect()
+    assert bag(once) == bag(twice)
