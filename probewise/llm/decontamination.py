@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ERRORS_PER_CHARACTER = 0.1
+ERRORS_PER_CHARACTER = 0.07
 # Shorter items occur in innocent texts and tell nothing.
 LEAST_WORDS = 5
 # Characters of test items that are searched for in one pass over the documents.
