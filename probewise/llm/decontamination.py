@@ -77,7 +77,7 @@ class Items:
     def matches(self, text: str) -> list[dict]:
         """``item_id, distance`` of the items that ``text`` (in normal form) holds."""
         starts: dict[int, set[int]] = {}
-        for end, places in self._pieces.iter(text):
+        for end, places in self._pieces.iter(text) if self.items else ():
             for n, offset in places:
                 starts.setdefault(n, set()).add(end - offset)
         found = []
