@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewise.operators.dimension import UNKNOWN_PROJECT
-
-# Width of the time buckets an as-of join matches on, in milliseconds.
-DEFAULT_BUCKET_MS = 3_600_000
+from probewise.operators.dimension import UNKNOWN_PROJECT, broadcast_if_small, measure
 
 
 def config_intervals(config: DataFrame) -> DataFrame:
@@ -60,65 +57,35 @@ def dimension_disagreement(snapshot: DataFrame, at_instant: DataFrame) -> DataFr
     )
 
 
-def _bucket(ms: Column, bucket_ms: int) -> Column:
-    return F.floor(ms / F.lit(bucket_ms)).cast("bigint")
+def _at_or_after(instant: str) -> Column:
+    """The first epoch millisecond that is not before a timestamp column."""
+    us = F.unix_micros(instant)
+    return F.call_function("div", us + F.pmod(-us, F.lit(1000)), F.lit(1000))
 
 
 def lookup_as_of(
-    sighting_rows: DataFrame,
-    intervals: DataFrame,
-    clock: str = "in_time",
-    bucket_ms: int = DEFAULT_BUCKET_MS,
-    default: str = UNKNOWN_PROJECT,
+    sighting_rows: DataFrame, intervals: DataFrame, clock: str = "in_time", default: str = UNKNOWN_PROJECT
 ) -> DataFrame:
     """Add ``proid`` and ``matched`` from the configuration in force at ``clock``.
 
-    ``clock`` is epoch milliseconds; a NULL clock never matches. The join
-    matches on the probe (NULL equals NULL) and on a time bucket, then tests
-    the interval exactly. Each interval is repeated only over the buckets it
-    covers within the span of the sightings, so a sighting meets only the
-    intervals of its own bucket, and a busy probe spreads over many buckets
-    instead of one task. Intervals do not overlap, so one row comes out per
-    row in.
+    ``clock`` is epoch milliseconds of any size; a NULL clock never matches. The
+    join matches on the probe (NULL equals NULL) and tests the interval. A probe
+    has few configuration rows and they do not overlap, so one row comes out
+    per row in. The intervals are broadcast if they are measured to be small,
+    so a busy probe is not dealt to one task.
     """
-    t = F.col(clock)
-    lo, hi = sighting_rows.agg(F.min(t), F.max(t)).first()
-    s = sighting_rows.withColumn("_s_bucket", _bucket(t, bucket_ms)).withColumn(
-        "_s_us", t * F.lit(1000)
+    iv = intervals.select(
+        F.col("mmac").alias("_c_mmac"),
+        F.col("proid").alias("_c_proid"),
+        _at_or_after("valid_from").alias("_c_from"),
+        _at_or_after("valid_to").alias("_c_to"),
     )
-    if lo is None:
-        iv = intervals.sparkSession.createDataFrame(
-            [], "_c_mmac string, _c_proid string, _c_from bigint, _c_to bigint, _c_bucket bigint"
-        )
-    else:
-        first_ms = F.floor(F.unix_micros("valid_from") / F.lit(1000)).cast("bigint")
-        last_ms = F.floor((F.unix_micros("valid_to") - F.lit(1)) / F.lit(1000)).cast("bigint")
-        lo_b = _bucket(F.greatest(first_ms, F.lit(lo)), bucket_ms)
-        hi_b = _bucket(F.least(F.coalesce(last_ms, F.lit(hi)), F.lit(hi)), bucket_ms)
-        iv = (
-            intervals.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-            .select(
-                F.col("mmac").alias("_c_mmac"),
-                F.col("proid").alias("_c_proid"),
-                F.unix_micros("valid_from").alias("_c_from"),
-                F.unix_micros("valid_to").alias("_c_to"),
-                lo_b.alias("_lo_b"),
-                hi_b.alias("_hi_b"),
-            )
-            .filter(F.col("_lo_b") <= F.col("_hi_b"))
-            .select(
-                "_c_mmac", "_c_proid", "_c_from", "_c_to",
-                F.explode(F.sequence("_lo_b", "_hi_b")).alias("_c_bucket"),
-            )
-        )
-    cond = (
-        s["mmac"].eqNullSafe(iv["_c_mmac"])
-        & (s["_s_bucket"] == iv["_c_bucket"])
-        & (iv["_c_from"] <= s["_s_us"])
-        & (iv["_c_to"].isNull() | (s["_s_us"] < iv["_c_to"]))
+    t = F.col(clock)
+    in_force = (F.col("_c_from") <= t) & (F.col("_c_to").isNull() | (t < F.col("_c_to")))
+    joined = sighting_rows.join(
+        broadcast_if_small(iv, *measure(iv)), sighting_rows["mmac"].eqNullSafe(iv["_c_mmac"]) & in_force, "left"
     )
-    joined = s.join(iv, cond, "left")
-    matched = F.col("_c_bucket").isNotNull()
+    matched = F.col("_c_from").isNotNull()
     return joined.select(
         *[F.col(c) for c in sighting_rows.columns],
         F.when(matched, F.col("_c_proid")).otherwise(F.lit(default)).alias("proid"),
