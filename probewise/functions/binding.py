@@ -28,7 +28,7 @@ REJECT_REASONS = (
     "null_dtime",
 )
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def normalise_key(key: Column) -> Column:

@@ -22,7 +22,12 @@ ENVELOPE_WITH_BEFORE_SCHEMA = (
 # Same, but keeping JSON types of the after-image values.
 ENVELOPE_TYPED_SCHEMA = f"after map<string,variant>, {CORRUPT} string"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Kinds of change, by the envelope's one-letter ``op`` code.
 OP_NAMES = {"c": "CREATE", "u": "UPDATE", "d": "DELETE", "r": "READ"}
@@ -68,13 +73,14 @@ def is_json_object(envelope: Column, value: str | Column = "value") -> Column:
 
     The parse above marks a record corrupt both when the value is not an object
     and when a member has an unexpected shape (``"after": "text"``). Only for
-    those rare rows is the value scanned again to tell the two apart.
+    those rare rows is the value parsed again to tell the two apart. The parse
+    also stops at the end of the object; that nothing follows it is tested by
+    reading the value as the only element of an array.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return (
-        envelope.isNotNull()
-        & (envelope[CORRUPT].isNull() | F.json_object_keys(value).isNotNull())
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    object_anyway = F.json_object_keys(value).isNotNull() & F.try_parse_json(value).isNotNull()
+    return envelope.isNotNull() & F.coalesce(alone, F.lit(False)) & (envelope[CORRUPT].isNull() | object_anyway)
 
 
 def op_name(op: Column) -> Column:

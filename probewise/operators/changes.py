@@ -112,8 +112,8 @@ def after_image(log: DataFrame) -> DataFrame:
     """
     env = envelope.parse_envelope_typed("value")
     return (
-        log.select("seq", env.alias("_env"))
-        .filter(F.col("_env.after").isNotNull())
+        log.select("seq", "value", env.alias("_env"))
+        .filter(F.col("_env.after").isNotNull() & envelope.is_json_object(F.col("_env"), "value"))
         .select("seq", envelope.after_image_json(F.col("_env")).alias("after_json"))
     )
 

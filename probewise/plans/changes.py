@@ -56,8 +56,7 @@ def typed_detail(spark: SparkSession, tables_dir: str, strict: bool = False) ->
         return changes.typed_detail(files.read_change_log(spark, tables_dir), strict=True)
     run = run_folder(spark, "typed_detail")
     staged = ingest_stage.ingest(spark, files.read_change_log(spark, tables_dir), f"{run}/typed")
-    table = spark.read.parquet(staged.path)
-    return table.select("seq", *[c for c in changes.SIGHTING_COLUMNS], "reject_reason")
+    return staged.table.select("seq", *[c for c in changes.SIGHTING_COLUMNS], "reject_reason")
 
 
 def start_latest(spark: SparkSession, tables_dir: str, start_at: dt.datetime | None = None) -> DataFrame:
@@ -105,21 +104,25 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.redelivered_records(files.read_change_log(spark, tables_dir).select("seq"))
 
 
-def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected records per topic and reason, including sightings whose owner
-    row has a NULL project (``null_project``)."""
-    run = run_folder(spark, "reject_summary")
-    staged = ingest_stage.ingest(spark, files.read_change_log(spark, tables_dir), f"{run}/typed")
+def quarantine_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected change record with its raw value and reason, for repair.
+
+    Sightings whose owner row has a NULL project are listed as ``null_project``:
+    they bind, but no project can count them.
+    """
+    run = run_folder(spark, "quarantine_samples")
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
-    table = spark.read.parquet(staged.path)
-    sight = table.filter(F.col("status") == ingest_stage.SIGHTING).select("seq", "topic", "mmac")
-    null_project = (
-        dimension.lookup_default(sight, snap.df, snap.rows, snapshot_bytes=snap.bytes)
-        .filter(F.col("matched") & F.col("proid").isNull())
-        .select("topic", F.lit("null_project").alias("reject_reason"))
-    )
-    rejects = staged.quarantine.select("topic", "reject_reason").unionByName(null_project)
-    return audit.reject_counts(rejects)
+    log = changes.detail_candidates(files.read_change_log(spark, tables_dir), changes.DEFAULT_DATABASES, changes.DEFAULT_TABLES)
+    bound = changes.bind_records(log, keep=("seq", "topic", "value", "captured_at"))
+    owned = dimension.lookup_default(bound, snap.df, snap.rows, snapshot_bytes=snap.bytes)
+    no_project = F.when(F.col("matched") & F.col("proid").isNull(), "null_project")
+    reasons = owned.withColumn("reject_reason", F.coalesce("reject_reason", no_project))
+    return reasons.filter(F.col("reject_reason").isNotNull()).select("seq", "topic", "reject_reason", "value", "captured_at")
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per topic and reason, as listed by :func:`quarantine_samples`."""
+    return audit.reject_counts(quarantine_samples(spark, tables_dir).select("topic", "reject_reason"))
 
 
 def arrival_lag_by_probe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,3 +140,18 @@ def test_start_after_is_strict(spark):
     log = change_log(spark, [(1, DETAIL_TOPIC, None), (2, DETAIL_TOPIC, None), (3, DETAIL_TOPIC, None)])
     start = log.filter(F.col("seq") == 2).first()["captured_at"]
     assert sorted(r["seq"] for r in changes.start_after(log, start).collect()) == [3]
+
+
+def test_only_whole_valid_json_binds(spark):
+    good = record(sighting(1, "p1", "d1", 1000))
+    values = {
+        1: good, 2: f" {good}\n", 3: f"{good} junk", 4: f"{good}}}", 5: good.replace('"', "'"), 6: f"{good},{good}",
+        7: good.replace("-60", "NaN"), 8: record(sighting(1, "p1", "d1", "1000\n", in_time=1100)),
+    }
+    rows = [(seq, DETAIL_TOPIC, value) for seq, value in values.items()]
+    reasons = {seq: r["reject_reason"] for seq, r in _typed(spark, rows).items()}
+    assert reasons == {1: None, 2: None, 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "bad_json", 7: "bad_json", 8: "bad_number"}
+    log = change_log(spark, rows)
+    assert {r.seq for r in changes.change_envelope(log).filter("parsed").collect()} == {1, 2, 8}
+    assert {r.seq for r in changes.op_tagging(log).filter("op_name IS NOT NULL").collect()} == {1, 2, 8}
+    assert {r.seq for r in changes.after_image(log).collect()} == {1, 2, 8}

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from probewise import schemas
 from probewise.plans import changes, dimension, history, streams, uv
+from probewise.session import run_folder
+from probewise.sources import files
 
 UV = "proid:string,total:bigint,start_time:bigint,end_time:bigint"
 TYPED = "seq:bigint,dataid:string,ranges:string,rssi0:string,dtime:bigint,in_time:bigint,mmac:string,rid:string,mac:string"
@@ -32,6 +35,7 @@ SCHEMAS = {
     changes.typed_detail: TYPED + ",reject_reason:string",
     changes.probe_device_trace: TYPED,
     changes.redelivered_records: "seq:bigint,copies:bigint",
+    changes.quarantine_samples: "seq:bigint,topic:string,reject_reason:string,value:string,captured_at:timestamp",
     changes.reject_summary: "topic:string,reject_reason:string,records:bigint",
     changes.arrival_lag_by_probe: "mmac:string,sightings:bigint,max_lag_ms:bigint,avg_lag_ms:double,over_1s:bigint",
     changes.late_sightings: "seq:bigint,dtime:bigint,watermark:bigint",
@@ -63,3 +67,30 @@ SCHEMAS = {
 def test_job_schema(spark, data_root, job):
     df = job(spark, f"{data_root}/sf0.001")
     assert ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields) == SCHEMAS[job]
+
+
+@pytest.fixture(scope="module")
+def empty_log(spark, data_root):
+    """The side tables with a change log and an export without records."""
+    folder = run_folder(spark, "no-records")
+    for name in schemas.TABLE_SCHEMAS:
+        table = files.read_table(spark, f"{data_root}/sf0.001", name)
+        (table.limit(0) if name in ("change_log", "detail_dump") else table).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [j for j in SCHEMAS if j.__module__ != dimension.__name__ or j in (dimension.lookup_default, dimension.unmatched_probes)], ids=lambda j: j.__name__)
+def test_an_empty_log_gives_no_rows(spark, empty_log, job):
+    df = job(spark, empty_log)
+    assert ",".join(f"{n}:{t}" for n, t in df.dtypes) == SCHEMAS[job]
+    assert df.count() == 0
+
+
+def test_rejected_records_are_listed_whole(spark, data_root):
+    """As many records for each topic and reason as the summary counts, each with its own value."""
+    tables = f"{data_root}/odd"
+    found = changes.quarantine_samples(spark, tables)
+    log = files.read_change_log(spark, tables).select("seq", "topic", "value", "captured_at")
+    assert found.drop("reject_reason").exceptAll(log).count() == 0
+    counts = {(r.topic, r.reject_reason): r["count"] for r in found.groupBy("topic", "reject_reason").count().collect()}
+    assert counts == {(r.topic, r.reject_reason): r.records for r in changes.reject_summary(spark, tables).collect()}
