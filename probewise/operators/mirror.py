@@ -28,21 +28,18 @@ def change_events(log: DataFrame) -> DataFrame:
     allowed. Records that do not bind are skipped.
     """
     bound = changes.bind_records(changes.select_tables(log), keep=("seq",), with_before=True)
-    sets = bound.filter(
-        F.col("op").isin(*_SETTING_OPS)
-        & (F.col("reject_reason").isNull() | (F.col("reject_reason") == "null_dtime"))
-        & F.col("dataid").isNotNull()
-    ).select("dataid", "seq", *[c for c in SIGHTING_COLUMNS if c != "dataid"], F.lit(False).alias("is_delete"))
     members = binding.bound_members(F.col("before"))
     keys = binding.bound_keys(members)
-    before_key = binding.bound_map(members, keys, binding.has_collision(keys))["dataid"]
-    deletes = bound.filter((F.col("op") == "d") & F.col("before").isNotNull()).select(
-        before_key.alias("dataid"),
+    deleted = binding.bound_map(members, keys, binding.has_collision(keys))["dataid"]
+    is_delete = F.col("op") == "d"
+    sets = F.col("op").isin(*_SETTING_OPS) & (F.col("reject_reason").isNull() | (F.col("reject_reason") == "null_dtime"))
+    events = bound.filter(is_delete | sets).select(
+        F.when(is_delete, deleted).otherwise(F.col("dataid")).alias("dataid"),
         "seq",
-        *[F.lit(None).cast("bigint" if c in ("dtime", "in_time") else "string").alias(c) for c in SIGHTING_COLUMNS if c != "dataid"],
-        F.lit(True).alias("is_delete"),
-    ).filter(F.col("dataid").isNotNull())
-    return sets.unionByName(deletes)
+        *[F.when(~is_delete, F.col(c)).alias(c) for c in SIGHTING_COLUMNS if c != "dataid"],
+        is_delete.alias("is_delete"),
+    )
+    return events.filter(F.col("dataid").isNotNull())
 
 
 def mirror_as_events(mirror: DataFrame) -> DataFrame:
