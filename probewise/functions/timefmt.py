@@ -48,3 +48,12 @@ def local_to_epoch_ms(local: Column, zone: str = SOURCE_TIME_ZONE) -> Column:
 def millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds as a Spark timestamp, for watermarks."""
     return F.timestamp_millis(ms)
+
+
+# 0001-01-01 and 9999-12-31, the days between which timestamps are defined.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def fits_timestamp(ms: Column) -> Column:
+    """Whether a timestamp can hold the epoch milliseconds ``ms``."""
+    return ms.between(_FIRST_MS, _LAST_MS)

@@ -112,11 +112,15 @@ def _committed(spark: SparkSession, batch_folder: str) -> bool:
 
 def read_batches(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
     """The committed rows of a table written by :func:`append_batches`, with
-    ``batch_id``; the attempt folder is dropped."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, batch_id bigint, attempt string")
-    return reader.parquet(table_path).drop("attempt")
+    ``batch_id``; the attempt folder is dropped. With a
+    ``schema``, a table without batches gives no rows."""
+    if not schema:
+        return spark.read.parquet(table_path).drop("attempt")
+    columns = f"{schema}, batch_id bigint, attempt string"
+    try:
+        return spark.read.schema(columns).parquet(table_path).drop("attempt")
+    except AnalysisException:  # no batch was written yet
+        return spark.createDataFrame([], columns).drop("attempt")
 
 
 def refreshing_lookup(load_config: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probewise.functions.render import uv_line
-from probewise.functions.timefmt import millis_to_timestamp
+from probewise.functions.timefmt import fits_timestamp, millis_to_timestamp
 from probewise.plans.uv import Snapshot, countable, enrich
 from probewise.streaming.ingest import DEFAULT_TRIGGER
 
@@ -35,10 +35,12 @@ def windowed_distinct(
     delay_ms: int = 0,
 ) -> DataFrame:
     """``key, total, start_time, end_time`` from a stream, final windows only
-    (append mode). A NULL device counts as one value."""
+    (append mode). A NULL device counts as one value. Times that no timestamp
+    can hold are left out: they would stop the stream."""
     size = f"{window_ms} milliseconds"
     timed = (
-        enriched.select(key, "mac", millis_to_timestamp(F.col(time_col)).alias("event_time"))
+        enriched.filter(fits_timestamp(F.col(time_col)))
+        .select(key, "mac", millis_to_timestamp(F.col(time_col)).alias("event_time"))
         .withWatermark("event_time", f"{delay_ms} milliseconds")
         .withColumn("window", F.window("event_time", size, size, f"{offset_ms} milliseconds"))
     )
