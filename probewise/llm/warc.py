@@ -78,8 +78,11 @@ def read_records(index: DataFrame) -> DataFrame:
 
     A revisit has no payload, but the length and the digest of the one it refers to.
     """
+    # Index rows are tiny beside what they name, so the number of tasks follows the archives' size.
+    size = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // STRETCH_BYTES))
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    dealt = index.select("file", "offset", "length").withColumn("stretch", stretch).repartition("file", "stretch")
+    dealt = index.select("file", "offset", "length").withColumn("stretch", stretch).repartition(tasks, "file", "stretch")
     return dealt.drop("stretch").sortWithinPartitions("file", "offset").mapInArrow(_read, RECORD)
 
 
