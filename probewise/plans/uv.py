@@ -35,6 +35,13 @@ def countable(enriched: DataFrame) -> DataFrame:
     return enriched.filter(~(F.col("matched") & F.col("proid").isNull()))
 
 
+def quarantine_unowned(table: DataFrame, snap: Snapshot, path: str) -> None:
+    """Write the sightings of an ingested ``table`` that :func:`countable` drops, with their reason."""
+    sightings = table.filter(F.col("status") == ingest_stage.SIGHTING).select("seq", "topic", "mmac")
+    unowned = enrich(sightings, snap).filter(F.col("matched") & F.col("proid").isNull())
+    unowned.select("seq", "topic", F.lit("null_project").alias("reject_reason")).write.mode("errorifexists").parquet(path)
+
+
 def _project_sightings(spark: SparkSession, tables_dir: str, run: str):
     """Owner snapshot and the sightings straight from the log, without a quarantine."""
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
@@ -54,12 +61,13 @@ def write_result(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def uv_by_project_second(spark: SparkSession, tables_dir: str, window_ms: int = 1000) -> DataFrame:
     """Exact distinct devices per project per 1-second event-time window.
 
-    Steps: keep the selected table, quarantine rejected records with their
-    reason, freeze one owner snapshot at job start, write the result table.
+    Steps: keep the selected table, quarantine rejected records and sightings
+    without a project with their reason, freeze one owner snapshot at job start, write the result table.
     """
     run = run_folder(spark, "uv_by_project_second")
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
     staged = ingest_stage.ingest(spark, files.read_change_log(spark, tables_dir), f"{run}/typed")
+    quarantine_unowned(staged.table, snap, f"{run}/quarantine_project")
     result = counting.distinct_per_window(countable(enrich(staged.sightings, snap)), "proid", size_ms=window_ms)
     return write_result(spark, result, f"{run}/result")
 

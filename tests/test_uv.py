@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from probewise import schemas
 from probewise.functions.timefmt import local_to_epoch_ms, window_start
 from probewise.operators import changes, counting, dimension
+from probewise.plans import changes as change_plans
 from probewise.plans import uv
+from probewise.sources import files
 from tests.helpers import DETAIL_TOPIC, bag, change_log, record, sighting, write_tables
 
 OWNER_ROWS = [(1, "p1", "A", None, None), (2, "p2", "X", None, None), (3, "p2", "A", None, None), (4, "p3", "B", None, None)]
@@ -168,3 +170,18 @@ def test_replaying_the_whole_log_changes_no_count(spark, data_root, scratch):
     once = uv.uv_by_project_second(spark, folder).collect()
     twice = uv.uv_by_project_second(spark, doubled).collect()
     assert bag(once) == bag(twice)
+
+
+def test_quarantine_agrees_with_the_reject_summary(spark, data_root, scratch, monkeypatch):
+    """An owner without a project is made up for the busiest probe."""
+    log = files.read_change_log(spark, f"{data_root}/sf0.001")
+    busiest = changes.sighting_rows(log).groupBy("mmac").count().orderBy(F.desc("count")).first().mmac
+    owner = spark.createDataFrame([(1, busiest, None, None, None)], schemas.PROBE_OWNER)
+    tables = write_tables(spark, f"{scratch}/tables", change_log=log, probe_owner=owner)
+    monkeypatch.setattr(uv, "run_folder", lambda spark, job: f"{scratch}/run")
+    uv.uv_by_project_second(spark, tables)
+    typed = spark.read.parquet(f"{scratch}/run/typed").filter("reject_reason IS NOT NULL").select("topic", "reject_reason")
+    kept = typed.unionByName(spark.read.parquet(f"{scratch}/run/quarantine_project").select("topic", "reject_reason"))
+    summary = {(r.topic, r.reject_reason): r.records for r in change_plans.reject_summary(spark, tables).collect()}
+    assert "null_project" in {reason for _, reason in summary}
+    assert {(r.topic, r.reject_reason): r["count"] for r in kept.groupBy("topic", "reject_reason").count().collect()} == summary
