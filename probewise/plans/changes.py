@@ -26,7 +26,7 @@ def change_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source database and table of every change record, from its topic."""
-    return changes.topic_origin(files.read_change_log(spark, tables_dir))
+    return changes.topic_origin(files.read_change_log(spark, tables_dir, spread=False))
 
 
 def table_selection(
@@ -36,7 +36,7 @@ def table_selection(
     tables=changes.DEFAULT_TABLES,
 ) -> DataFrame:
     """Change records of the configured databases and tables, columns unchanged."""
-    return changes.select_tables(files.read_change_log(spark, tables_dir), databases, tables)
+    return changes.select_tables(files.read_change_log(spark, tables_dir, spread=False), databases, tables)
 
 
 def op_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def start_latest(spark: SparkSession, tables_dir: str, start_at: dt.datetime | N
     For a running stream that resumes from its checkpoint, see
     :func:`probewise.streaming.ingest.start_position`.
     """
-    log = files.read_change_log(spark, tables_dir)
+    log = files.read_change_log(spark, tables_dir, spread=False)
     if start_at is None:
         us = F.unix_micros("captured_at")
         lo, hi = log.agg(F.min(us), F.max(us)).first()
@@ -101,7 +101,7 @@ def probe_device_trace(
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log positions delivered more than once, with their number of copies."""
-    return audit.redelivered_records(files.read_change_log(spark, tables_dir).select("seq"))
+    return audit.redelivered_records(files.read_change_log(spark, tables_dir, spread=False).select("seq"))
 
 
 def quarantine_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Batch and streaming readers for the captured change log and the side tables.
+"""Batch readers for the captured change log and the side tables.
 
 Each reader declares its schema, so Parquet files are never sampled for types,
 and returns an ordinary DataFrame: Catalyst prunes the columns a job does not
@@ -24,7 +24,8 @@ def read_change_log(spark: SparkSession, tables_dir: str, spread: bool = True) -
     Parsing the JSON values is the costly step of every job. A large log is
     stored in many files and row groups and is read by as many tasks; a log
     stored as few large row groups would be parsed by few tasks, so with
-    ``spread`` its rows are first spread over all cores of the cluster.
+    ``spread`` its rows are first spread over all cores of the cluster. Jobs that
+    parse nothing read it without.
     """
     log = read_table(spark, tables_dir, "change_log")
     if spread:
@@ -47,22 +48,3 @@ def read_probe_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_probe_config(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history of project changes per probe."""
     return read_table(spark, tables_dir, "probe_config")
-
-
-def stream_change_log(
-    spark: SparkSession,
-    path: str,
-    max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | None = None,
-) -> DataFrame:
-    """The change log as an unbounded stream of Parquet files under ``path``.
-
-    New files dropped into the folder are picked up by later triggers. The
-    per-trigger limits bound the size of one micro-batch on a large backlog.
-    """
-    reader = spark.readStream.schema(schemas.CHANGE_LOG)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    return reader.parquet(path)

@@ -31,6 +31,8 @@ def scan_query(
     ``connection`` holds JDBC options (``url``, ``user``, ``password``,
     ``driver``...). ``views`` maps view names to DataFrames for the Spark path.
     """
+    if partition_column and (lower_bound is None or upper_bound is None):
+        raise ValueError("a partitioned read needs lower_bound and upper_bound")
     if connection:
         reader = spark.read.format("jdbc").options(**dict(connection))
         if partition_column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from probewise import schemas
 from probewise.functions.render import camel_name
 from probewise.sources import jdbc
@@ -51,3 +53,8 @@ def test_processing_time_views(spark, scratch):
     assert all(r["end_time"] - r["start_time"] == 2000 and (r["start_time"] - 1000) % 2000 == 0 for r in uv)
     counts = {r["mmac"]: (r["sightings"], r["line"]) for r in live.read_batches(spark, f"{scratch}/counts").collect()}
     assert counts == {"p": (3, "p 3"), None: (2, "null 2")}
+
+
+def test_partitioned_query_needs_bounds(spark):
+    with pytest.raises(ValueError, match="lower_bound"):
+        jdbc.scan_query(spark, "SELECT 1 AS id", {"url": "jdbc:none"}, partition_column="id", lower_bound=1)
