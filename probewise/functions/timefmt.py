@@ -16,14 +16,21 @@ SOURCE_TIME_ZONE = "Asia/Shanghai"
 
 def window_start(ms: Column, size_ms: int = 1000, offset_ms: int = 0) -> Column:
     """Start of the tumbling window holding ``ms``: the largest
-    ``k * size + offset`` not after it. The offset shifts windows; it is not a slide."""
-    return ms - F.pmod(ms - F.lit(offset_ms), F.lit(size_ms))
+    ``k * size + offset`` not after it. The offset shifts windows; it is not a slide.
+    A start below the smallest 64-bit number is NULL."""
+    into = F.pmod(F.pmod(ms, F.lit(size_ms)) - F.lit(offset_ms % size_ms), F.lit(size_ms))
+    return F.try_subtract(ms, into)
+
+
+def window_end(start: Column, size_ms: int = 1000) -> Column:
+    """End of the window that begins at ``start``; NULL above the largest 64-bit number."""
+    return F.try_add(start, F.lit(size_ms))
 
 
 def window_bounds(ms: Column, size_ms: int = 1000, offset_ms: int = 0) -> tuple[Column, Column]:
     """``(start_time, end_time)`` of the half-open window holding ``ms``."""
     start = window_start(ms, size_ms, offset_ms)
-    return start.alias("start_time"), (start + F.lit(size_ms)).alias("end_time")
+    return start.alias("start_time"), window_end(start, size_ms).alias("end_time")
 
 
 def local_to_epoch_ms(local: Column, zone: str = SOURCE_TIME_ZONE) -> Column:

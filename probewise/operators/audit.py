@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewise.functions.timefmt import window_start
+from probewise.functions.timefmt import window_end, window_start
 
 # Log positions per block in the lateness audit. A block is the unit one task
 # orders, so this bounds the rows any single task sorts.
@@ -32,10 +32,11 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 
 def arrival_lag_by_probe(sighting_rows: DataFrame) -> DataFrame:
     """``mmac, sightings, max_lag_ms, avg_lag_ms, over_1s`` over distinct log
-    positions with an insert time; lag is ``in_time - dtime``."""
+    positions with an insert time; lag is ``in_time - dtime``. A lag beyond
+    64 bits counts as a sighting only."""
     lagged = (
         sighting_rows.filter(F.col("in_time").isNotNull())
-        .select("seq", "mmac", (F.col("in_time") - F.col("dtime")).alias("lag"))
+        .select("seq", "mmac", F.try_subtract("in_time", "dtime").alias("lag"))
         .distinct()
     )
     return lagged.groupBy("mmac").agg(
@@ -73,11 +74,11 @@ def mark_late(
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("_blk", F.max("_blk_max").over(before).alias("_prev_blocks"))
     watermark = F.greatest(F.col("_prev_in_block"), F.col("_prev_blocks"))
-    end = window_start(F.col("dtime"), window_ms) + F.lit(window_ms)
+    end = window_end(window_start(F.col("dtime"), window_ms), window_ms)
     return (
         s.join(prefix, "_blk")
         .withColumn("watermark", watermark)
-        .withColumn("late", F.col("watermark").isNotNull() & (end <= F.col("watermark")))
+        .withColumn("late", F.coalesce(end <= F.col("watermark"), F.lit(False)))
         .drop("_blk", "_prev_in_block", "_prev_blocks")
     )
 
@@ -116,7 +117,7 @@ def stream_loss_by_window(marked: DataFrame, key: str = "proid", window_ms: int
     ).select(
         key,
         "start_time",
-        (F.col("start_time") + F.lit(window_ms)).alias("end_time"),
+        window_end(F.col("start_time"), window_ms).alias("end_time"),
         "total",
         "on_time_total",
         "late_sightings",

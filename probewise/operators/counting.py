@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probewise.functions.timefmt import window_start
+from probewise.functions.timefmt import window_end, window_start
 
 
 def _with_window(df: DataFrame, time_col: str, size_ms: int, offset_ms: int) -> DataFrame:
@@ -38,7 +38,7 @@ def distinct_per_window(
         .distinct()
     )
     return per_device.groupBy(key, "start_time").agg(F.count(F.lit(1)).alias(total_name)).select(
-        key, total_name, "start_time", (F.col("start_time") + F.lit(size_ms)).alias("end_time")
+        key, total_name, "start_time", window_end(F.col("start_time"), size_ms).alias("end_time")
     )
 
 
@@ -76,7 +76,7 @@ def approx_distinct_per_window(
                 F.round(F.hll_sketch_estimate("_sketch")).cast("bigint") + F.col("_null"), F.lit(1)
             ).alias("total_approx"),
             "start_time",
-            (F.col("start_time") + F.lit(size_ms)).alias("end_time"),
+            window_end(F.col("start_time"), size_ms).alias("end_time"),
         )
     )
 
@@ -134,6 +134,6 @@ def rollup_sketches(sketches: DataFrame, key: str, size_ms: int) -> DataFrame:
                 + F.col("_null").cast("bigint")
             ).alias("total_approx"),
             "start_time",
-            (F.col("start_time") + F.lit(size_ms)).alias("end_time"),
+            window_end(F.col("start_time"), size_ms).alias("end_time"),
         )
     )

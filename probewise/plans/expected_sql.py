@@ -414,3 +414,69 @@ SELECT proid, {_START_1S} AS start_time, {_START_1S} + 1000 AS end_time,
 FROM flagged
 GROUP BY ALL
 """
+
+# Sightings of export and log, each once, with their project; and those of named devices that count.
+_PLACED = f"""{_TYPED}, moments AS (
+  SELECT mmac, mac, dtime FROM detail_dump WHERE dtime IS NOT NULL
+  UNION ALL
+  SELECT mmac, mac, dtime FROM (SELECT DISTINCT seq, mmac, mac, dtime FROM sighting)
+), placed AS (
+  SELECT m.*, coalesce(o.hit, false) AS matched, CASE WHEN o.hit THEN o.proid ELSE '000' END AS proid
+  FROM moments m LEFT JOIN owner_last o ON m.mmac IS NOT DISTINCT FROM o.mac
+), seen AS (
+  SELECT proid, mac, dtime FROM placed WHERE mac <> '' AND proid IS NOT NULL
+)"""
+
+DEVICE_VISITS = f"""WITH {_PLACED}, steps AS (
+  SELECT *, dtime - lag(dtime) OVER (PARTITION BY proid, mac ORDER BY dtime) AS pause FROM seen
+), numbered AS (
+  SELECT *, sum(CASE WHEN pause <= 300000 THEN 0 ELSE 1 END)
+    OVER (PARTITION BY proid, mac ORDER BY dtime ROWS UNBOUNDED PRECEDING) AS visit
+  FROM steps
+)
+SELECT proid, mac, min(dtime) AS start_time, max(dtime) AS end_time, count(*) AS sightings
+FROM numbered GROUP BY proid, mac, visit
+"""
+
+NEW_AND_RETURNING_DEVICES = f"""WITH {_PLACED}, days AS (
+  SELECT DISTINCT proid, mac,
+    dtime - (((dtime + 28800000) % 86400000) + 86400000) % 86400000 AS start_time
+  FROM seen
+)
+SELECT d.proid,
+       count(*) FILTER (WHERE e.mac IS NULL) AS new_devices,
+       count(*) FILTER (WHERE e.mac IS NOT NULL) AS returning_devices,
+       d.start_time, d.start_time + 86400000 AS end_time
+FROM days d LEFT JOIN (SELECT proid, mac, min(start_time) AS first FROM days GROUP BY ALL) e
+  ON d.proid = e.proid AND d.mac = e.mac AND e.first < d.start_time
+GROUP BY d.proid, d.start_time
+"""
+
+PROJECT_OVERLAP = f"""WITH {_PLACED}, known AS (
+  SELECT DISTINCT proid, mac FROM seen
+), sizes AS (
+  SELECT proid, count(*) AS n FROM known GROUP BY proid
+)
+SELECT a.proid AS proid_a, b.proid AS proid_b, count(*) AS shared_devices,
+       any_value(x.n) AS devices_a, any_value(y.n) AS devices_b
+FROM known a JOIN known b ON a.mac = b.mac AND a.proid < b.proid
+JOIN sizes x ON x.proid = a.proid JOIN sizes y ON y.proid = b.proid
+GROUP BY a.proid, b.proid
+"""
+
+OWNER_SUGGESTIONS = f"""WITH {_PLACED}, presence AS (
+  SELECT DISTINCT mmac, matched, proid, mac, dtime - ((dtime % 1000) + 1000) % 1000 AS sec FROM placed WHERE mac <> ''
+), orphan AS (
+  SELECT DISTINCT mmac FROM placed WHERE NOT matched AND mmac IS NOT NULL
+), shares AS (
+  SELECT p.mmac, q.proid, count(*) AS n
+  FROM presence p JOIN (SELECT DISTINCT proid, mac, sec FROM presence WHERE matched AND proid IS NOT NULL) q
+    ON p.mac = q.mac AND p.sec = q.sec
+  WHERE NOT p.matched GROUP BY p.mmac, q.proid
+), best AS (
+  SELECT * FROM shares QUALIFY row_number() OVER (PARTITION BY mmac ORDER BY n DESC, proid) = 1
+)
+SELECT o.mmac, b.proid, coalesce(b.n, 0) AS shared,
+       (SELECT count(*) FROM presence p WHERE p.mmac = o.mmac) AS presences
+FROM orphan o LEFT JOIN best b ON b.mmac = o.mmac
+"""

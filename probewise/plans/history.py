@@ -49,15 +49,21 @@ def uv_backfill_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_result(spark, result, f"{run}/result")
 
 
+def dump_and_log_sightings(spark: SparkSession, tables_dir: str, once: bool = False) -> DataFrame:
+    """``mmac, mac, dtime`` of the sightings of the export and the log together.
+    With ``once``, a log record delivered again is left out."""
+    dump = dump_sightings(spark, tables_dir).select(*_SIGHTING_KEYS)
+    log = changes.sighting_rows(files.read_change_log(spark, tables_dir)).select("seq", *_SIGHTING_KEYS)
+    return dump.unionByName((log.distinct() if once else log).drop("seq"))
+
+
 def uv_dump_and_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One result over the export and the change log together: a device seen
     in both within a window counts once."""
     run = run_folder(spark, "uv_dump_and_log")
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
     dump_quarantine(spark, tables_dir, snap).write.mode("errorifexists").parquet(f"{run}/quarantine")
-    dump = dump_sightings(spark, tables_dir).select(*_SIGHTING_KEYS)
-    log = changes.sighting_rows(files.read_change_log(spark, tables_dir)).select(*_SIGHTING_KEYS)
-    result = counting.distinct_per_window(countable(enrich(dump.unionByName(log), snap)), "proid")
+    result = counting.distinct_per_window(countable(enrich(dump_and_log_sightings(spark, tables_dir), snap)), "proid")
     return write_result(spark, result, f"{run}/result")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from probewise import schemas
-from probewise.plans import changes, dimension, history, streams, uv
+from probewise.plans import changes, devices, dimension, history, streams, uv
 from probewise.session import run_folder
 from probewise.sources import files
 
@@ -48,6 +48,10 @@ SCHEMAS = {
     dimension.config_intervals: "cfg_id:bigint,mmac:string,proid:string,valid_from:timestamp,valid_to:timestamp",
     dimension.config_at_instant: "mmac:string,proid:string",
     dimension.dimension_disagreement: "mac:string,owner_proid:string,config_proid:string",
+    devices.device_visits: "proid:string,mac:string,start_time:bigint,end_time:bigint,sightings:bigint",
+    devices.new_and_returning_devices: "proid:string,new_devices:bigint,returning_devices:bigint,start_time:bigint,end_time:bigint",
+    devices.project_overlap: "proid_a:string,proid_b:string,shared_devices:bigint,devices_a:bigint,devices_b:bigint",
+    devices.owner_suggestions: "mmac:string,proid:string,shared:bigint,presences:bigint",
     history.source_time_utc: "dataid:bigint,create_time_ms:bigint",
     history.uv_backfill_from_dump: UV,
     history.uv_dump_and_log: UV,
