@@ -42,30 +42,23 @@ def change_events(log: DataFrame) -> DataFrame:
     return events.filter(F.col("dataid").isNotNull())
 
 
-def mirror_as_events(mirror: DataFrame) -> DataFrame:
-    """Rows of an existing mirror as set events at their last position."""
-    return mirror.select(
-        "dataid",
-        F.col("last_seq").alias("seq"),
-        *[c for c in SIGHTING_COLUMNS if c != "dataid"],
-        F.lit(False).alias("is_delete"),
-    )
-
+def latest_events(events: DataFrame) -> DataFrame:
+    """The last event of each ``dataid``, with the columns of ``events``."""
+    rest = [c for c in events.columns if c != "dataid"]
+    latest = events.groupBy("dataid").agg(F.max_by(F.struct(*rest), "seq").alias("_last"))
+    return latest.select("dataid", *[F.col(f"_last.{c}").alias(c) for c in rest])
 
-def apply_events(events: DataFrame) -> DataFrame:
-    """The mirror after applying ``events`` in ``seq`` order, one row per live ``dataid``."""
-    payload = F.struct(*[F.col(c) for c in SIGHTING_COLUMNS if c != "dataid"], "is_delete", "seq")
-    latest = events.groupBy("dataid").agg(F.max_by(payload, "seq").alias("_last"))
-    return latest.filter(~F.col("_last.is_delete")).select(
-        "dataid",
-        *[F.col(f"_last.{c}").alias(c) for c in SIGHTING_COLUMNS if c != "dataid"],
-        F.col("_last.seq").alias("last_seq"),
-    ).select(*MIRROR_COLUMNS)
 
+def apply_log(log: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The mirror to store after the records of ``log``, from the one stored before.
 
-def detail_mirror(log: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Apply the records of ``log`` to ``current`` (or to an empty table)."""
+    A deleted ``dataid`` stays in it as its delete event: an older insert
+    that is delivered again later must not bring the row back.
+    """
     events = change_events(log)
-    if current is not None:
-        events = mirror_as_events(current).unionByName(events)
-    return apply_events(events)
+    return latest_events(events if stored is None else stored.unionByName(events))
+
+
+def current_rows(stored: DataFrame) -> DataFrame:
+    """One row per ``dataid`` that is not deleted, with the position that set it."""
+    return stored.filter(~F.col("is_delete")).withColumnRenamed("seq", "last_seq").select(*MIRROR_COLUMNS)

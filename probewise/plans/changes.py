@@ -86,6 +86,8 @@ def probe_device_trace(
     """
     rows = changes.sighting_rows(files.read_change_log(spark, tables_dir))
     if probe is None:
+        # Read twice below, parsed once.
+        rows = dimension.freeze(spark, rows, f"{run_folder(spark, 'probe_device_trace')}/sightings")
         top = (
             rows.filter(F.col("mmac").isNotNull())
             .groupBy("mmac")
@@ -133,4 +135,6 @@ def arrival_lag_by_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sightings a zero-delay event-time stream reading the log in order would drop."""
-    return audit.late_sightings(changes.sighting_rows(files.read_change_log(spark, tables_dir)))
+    rows = changes.sighting_rows(files.read_change_log(spark, tables_dir)).select("seq", "dtime")
+    # The audit reads its input twice.
+    return audit.late_sightings(dimension.freeze(spark, rows, f"{run_folder(spark, 'late_sightings')}/sightings"))

@@ -71,8 +71,8 @@ def detail_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current content of the source table, rebuilt from the log and
     written as a mirror table."""
     run = run_folder(spark, "detail_mirror")
-    table = mirror.detail_mirror(files.read_change_log(spark, tables_dir))
-    return write_result(spark, table, f"{run}/mirror")
+    table = mirror.apply_log(files.read_change_log(spark, tables_dir))
+    return mirror.current_rows(write_result(spark, table, f"{run}/mirror"))
 
 
 def uv_over_current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +80,6 @@ def uv_over_current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     after updates replaced and deletes removed sightings."""
     run = run_folder(spark, "uv_over_current_rows")
     snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
-    current = mirror.detail_mirror(files.read_change_log(spark, tables_dir))
+    current = mirror.current_rows(mirror.apply_log(files.read_change_log(spark, tables_dir)))
     rows = current.filter(F.col("dtime").isNotNull()).select(*_SIGHTING_KEYS)
     return counting.distinct_per_window(countable(enrich(rows, snap)), "proid")

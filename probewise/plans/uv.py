@@ -155,7 +155,9 @@ def stream_loss_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_loss_by_window")
     snap, rows = _project_sightings(spark, tables_dir, run)
     enriched = countable(enrich(rows.select("seq", "dtime", "mmac", "mac"), snap))
-    marked = audit.mark_late(enriched.select("seq", "dtime", "proid", "mac"))
+    # The audit reads its input twice.
+    counted = dimension.freeze(spark, enriched.select("seq", "dtime", "proid", "mac"), f"{run}/sightings")
+    marked = audit.mark_late(counted)
     return audit.stream_loss_by_window(marked, "proid")
 
 

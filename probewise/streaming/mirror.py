@@ -39,4 +39,4 @@ def mirror_events_stream(
 
 def current_rows(spark: SparkSession, events_path: str) -> DataFrame:
     """The mirror as of the last committed micro-batch, one row per live ``dataid``."""
-    return mirror.apply_events(spark.read.schema(EVENTS).parquet(events_path))
+    return mirror.current_rows(mirror.latest_events(spark.read.schema(EVENTS).parquet(events_path)))

@@ -129,12 +129,16 @@ def _mirror_log(spark):
 
 def test_mirror_applies_changes_in_log_order(spark):
     log = _mirror_log(spark)
-    got = {r["dataid"]: (r["mac"], r["dtime"], r["last_seq"]) for r in mirror.detail_mirror(log).collect()}
+    got = {r["dataid"]: (r["mac"], r["dtime"], r["last_seq"]) for r in mirror.current_rows(mirror.apply_log(log)).collect()}
     assert got == {"1": ("a2", 1000, 3), "3": ("c", None, 6), "2": ("b2", 1000, 9)}
 
 
-def test_mirror_resumes_from_a_partial_table(spark):
+def test_mirror_resumes_from_a_stored_table(spark):
     log = _mirror_log(spark)
-    first = mirror.detail_mirror(log.filter(F.col("seq") <= 5))
-    resumed = mirror.detail_mirror(log.filter(F.col("seq") > 5), current=first)
-    assert bag(resumed.collect()) == bag(mirror.detail_mirror(log).collect())
+    whole = bag(mirror.current_rows(mirror.apply_log(log)).collect())
+    stored = mirror.apply_log(log.filter(F.col("seq") <= 5))
+    resumed = mirror.apply_log(log.filter(F.col("seq") > 5), stored)
+    assert bag(mirror.current_rows(resumed).collect()) == whole
+    # Everything is delivered again, the inserts of deleted rows included.
+    for again in (log, log.filter(F.col("seq") == 12)):
+        assert bag(mirror.current_rows(mirror.apply_log(again, resumed)).collect()) == whole

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from probewise.operators import changes, counting, dimension
+from probewise.plans import changes as change_jobs
 from probewise.plans import uv
 from probewise.sources import files
 from tests.helpers import bag
@@ -46,3 +47,10 @@ def test_counting_plan_prunes_pushes_and_stays_in_the_jvm(spark, data_root, scra
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert python_node not in plan
     assert result.filter(F.col("total") < 1).count() == 0
+
+
+def test_jobs_that_read_sightings_twice_parse_the_log_once(spark, data_root):
+    """Their result comes from written sightings, not from a second pass over the raw values."""
+    for job in (change_jobs.late_sightings, change_jobs.probe_device_trace, uv.stream_loss_by_window):
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+        assert "change_log" not in plan and "from_json" not in plan
