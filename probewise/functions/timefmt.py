@@ -58,9 +58,9 @@ def millis_to_timestamp(ms: Column) -> Column:
 
 
 # 0001-01-01 and 9999-12-31, the days between which timestamps are defined.
-_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def fits_timestamp(ms: Column) -> Column:
     """Whether a timestamp can hold the epoch milliseconds ``ms``."""
-    return ms.between(_FIRST_MS, _LAST_MS)
+    return ms.between(FIRST_MS, LAST_MS)

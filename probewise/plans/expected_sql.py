@@ -7,7 +7,7 @@ helpers, so a test that compares the two catches a mistake in either.
 """
 
 # Change records bound to the eight sighting columns, with a reject reason.
-_TYPED = """
+TYPED = """
 parts AS (
   SELECT seq, topic, value, string_split(topic, '.') AS p FROM change_log
 ), cand AS (
@@ -74,11 +74,11 @@ parts AS (
 )
 """
 
-TYPED_DETAIL = f"""WITH {_TYPED}
+TYPED_DETAIL = f"""WITH {TYPED}
 SELECT seq, dataid, ranges, rssi0, dtime, in_time, mmac, rid, mac, reject_reason FROM typed
 """
 
-UV_BY_PROJECT_SECOND = f"""WITH {_TYPED}
+UV_BY_PROJECT_SECOND = f"""WITH {TYPED}
 SELECT proid,
        count(DISTINCT mac) + max(CASE WHEN mac IS NULL THEN 1 ELSE 0 END) AS total,
        dtime - ((dtime % 1000) + 1000) % 1000 AS start_time,
@@ -125,7 +125,7 @@ REDELIVERED_RECORDS = """
 SELECT seq, count(*) AS copies FROM change_log GROUP BY seq HAVING count(*) >= 2
 """
 
-REJECT_SUMMARY = f"""WITH {_TYPED}
+REJECT_SUMMARY = f"""WITH {TYPED}
 SELECT topic, reject_reason, count(*) AS records FROM (
   SELECT topic, reject_reason FROM typed WHERE reject_reason IS NOT NULL
   UNION ALL
@@ -133,7 +133,7 @@ SELECT topic, reject_reason, count(*) AS records FROM (
 ) GROUP BY ALL
 """
 
-ARRIVAL_LAG_BY_PROBE = f"""WITH {_TYPED}, lagged AS (
+ARRIVAL_LAG_BY_PROBE = f"""WITH {TYPED}, lagged AS (
   SELECT DISTINCT seq, mmac, in_time - dtime AS lag FROM sighting WHERE in_time IS NOT NULL
 )
 SELECT mmac, count(*) AS sightings, max(lag) AS max_lag_ms, avg(lag) AS avg_lag_ms,
@@ -141,7 +141,7 @@ SELECT mmac, count(*) AS sightings, max(lag) AS max_lag_ms, avg(lag) AS avg_lag_
 FROM lagged GROUP BY mmac
 """
 
-LATE_SIGHTINGS = f"""WITH {_TYPED}, ordered AS (
+LATE_SIGHTINGS = f"""WITH {TYPED}, ordered AS (
   SELECT DISTINCT seq, dtime FROM sighting
 ), marked AS (
   SELECT seq, dtime,
@@ -152,7 +152,7 @@ SELECT seq, dtime, watermark FROM marked
 WHERE watermark IS NOT NULL AND {_START_1S} + 1000 <= watermark
 """
 
-PROBE_DEVICE_TRACE = f"""WITH {_TYPED}, busiest AS (
+PROBE_DEVICE_TRACE = f"""WITH {TYPED}, busiest AS (
   SELECT mmac FROM sighting WHERE mmac IS NOT NULL GROUP BY mmac ORDER BY count(*) DESC, mmac ASC LIMIT 1
 )
 SELECT seq, dataid, ranges, rssi0, dtime, in_time, mmac, rid, mac FROM sighting
@@ -169,11 +169,11 @@ SELECT mac, count(*) AS row_count, count(DISTINCT proid) AS projects,
 FROM probe_owner GROUP BY mac HAVING count(*) >= 2
 """
 
-LOOKUP_DEFAULT = f"""WITH {_TYPED}
+LOOKUP_DEFAULT = f"""WITH {TYPED}
 SELECT seq, dataid, ranges, rssi0, dtime, in_time, mmac, rid, mac, proid, matched FROM enriched
 """
 
-UNMATCHED_PROBES = f"""WITH {_TYPED}
+UNMATCHED_PROBES = f"""WITH {TYPED}
 SELECT mmac, count(DISTINCT seq) AS sightings,
        count(DISTINCT mac) + max(CASE WHEN mac IS NULL THEN 1 ELSE 0 END) AS devices
 FROM enriched WHERE NOT matched GROUP BY mmac
@@ -228,11 +228,11 @@ _AS_OF = """
 )
 """
 
-LOOKUP_REFRESH = f"""WITH {_TYPED} {_AS_OF}
+LOOKUP_REFRESH = f"""WITH {TYPED} {_AS_OF}
 SELECT seq, mmac, in_time, proid, matched FROM as_of
 """
 
-UV_REFRESHING_LOOKUP = f"""WITH {_TYPED} {_AS_OF}
+UV_REFRESHING_LOOKUP = f"""WITH {TYPED} {_AS_OF}
 SELECT proid, count(DISTINCT mac) + max(CASE WHEN mac IS NULL THEN 1 ELSE 0 END) AS total,
        {_START_1S} AS start_time, {_START_1S} + 1000 AS end_time
 FROM as_of WHERE NOT (matched AND proid IS NULL)
@@ -264,7 +264,7 @@ UV_BACKFILL_FROM_DUMP = f"""WITH {_OWNER}, rows_in AS (
 {_COUNT_BY_PROJECT}
 """
 
-UV_DUMP_AND_LOG = f"""WITH {_TYPED}, {_OWNER}, rows_in AS (
+UV_DUMP_AND_LOG = f"""WITH {TYPED}, {_OWNER}, rows_in AS (
   SELECT mmac, mac, dtime FROM detail_dump WHERE dtime IS NOT NULL
   UNION ALL
   SELECT mmac, mac, dtime FROM sighting
@@ -341,7 +341,7 @@ UV_OVER_CURRENT_ROWS = f"""WITH {_MIRROR}, {_OWNER}, rows_in AS (
 
 def _by_probe(time_col: str, size: int, offset: int, counted: str, name: str) -> str:
     start = f"({time_col} - ((({time_col} - {offset}) % {size}) + {size}) % {size})"
-    return f"""WITH {_TYPED}
+    return f"""WITH {TYPED}
 SELECT mmac, {counted} AS {name}, {start} AS start_time, {start} + {size} AS end_time
 FROM sighting WHERE {time_col} IS NOT NULL
 GROUP BY ALL
@@ -364,7 +364,7 @@ FROM ({sql})
 SIGHTINGS_BY_PROBE_SECOND = _with_line(_by_probe("dtime", 1000, 0, "count(DISTINCT seq)", "sightings"))
 SIGHTINGS_BY_PROBE_ARRIVAL = _with_line(_by_probe("in_time", 2000, 1000, "count(DISTINCT seq)", "sightings"))
 
-UV_BY_PROJECT_OFFSET_WINDOW = f"""WITH {_TYPED}
+UV_BY_PROJECT_OFFSET_WINDOW = f"""WITH {TYPED}
 SELECT proid, {_DISTINCT_MAC} AS total,
        (dtime - (((dtime - 1000) % 2000) + 2000) % 2000) AS start_time,
        (dtime - (((dtime - 1000) % 2000) + 2000) % 2000) + 2000 AS end_time
@@ -382,7 +382,7 @@ CHANGE_LOG_INGEST_STREAM = TYPED_DETAIL
 
 LOOKUP_LIVE_REFRESH = LOOKUP_REFRESH
 
-UV_BY_PROJECT_STREAM = f"""WITH {_TYPED}, counted AS (
+UV_BY_PROJECT_STREAM = f"""WITH {TYPED}, counted AS (
   SELECT * FROM enriched WHERE NOT (matched AND proid IS NULL)
 ), windows AS (
   SELECT proid, {_DISTINCT_MAC} AS total, {_START_1S} AS start_time, {_START_1S} + 1000 AS end_time
@@ -391,7 +391,7 @@ UV_BY_PROJECT_STREAM = f"""WITH {_TYPED}, counted AS (
 SELECT * FROM windows WHERE end_time <= (SELECT max(dtime) FROM counted)
 """
 
-UV_BY_PROJECT_MINUTE = f"""WITH {_TYPED}
+UV_BY_PROJECT_MINUTE = f"""WITH {TYPED}
 SELECT proid, {_DISTINCT_MAC} AS total,
        (dtime - ((dtime % 60000) + 60000) % 60000) AS start_time,
        (dtime - ((dtime % 60000) + 60000) % 60000) + 60000 AS end_time
@@ -399,7 +399,7 @@ FROM enriched WHERE NOT (matched AND proid IS NULL)
 GROUP BY ALL
 """
 
-STREAM_LOSS_BY_WINDOW = f"""WITH {_TYPED}, counted AS (
+STREAM_LOSS_BY_WINDOW = f"""WITH {TYPED}, counted AS (
   SELECT DISTINCT seq, dtime, proid, mac FROM enriched WHERE NOT (matched AND proid IS NULL)
 ), marked AS (
   SELECT *, max(dtime) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
@@ -416,7 +416,7 @@ GROUP BY ALL
 """
 
 # Sightings of export and log, each once, with their project; and those of named devices that count.
-_PLACED = f"""{_TYPED}, moments AS (
+_PLACED = f"""{TYPED}, moments AS (
   SELECT mmac, mac, dtime FROM detail_dump WHERE dtime IS NOT NULL
   UNION ALL
   SELECT mmac, mac, dtime FROM (SELECT DISTINCT seq, mmac, mac, dtime FROM sighting)

@@ -14,15 +14,12 @@ are counted per 1-second event-time window with zero tolerated disorder:
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probewise.functions.render import uv_line
-from probewise.functions.timefmt import fits_timestamp, millis_to_timestamp
-from probewise.plans.uv import Snapshot, countable, enrich
+from probewise.functions.timefmt import FIRST_MS, fits_timestamp, millis_to_timestamp
 from probewise.streaming.ingest import DEFAULT_TRIGGER
 
 
@@ -36,42 +33,24 @@ def windowed_distinct(
 ) -> DataFrame:
     """``key, total, start_time, end_time`` from a stream, final windows only
     (append mode). A NULL device counts as one value. Times that no timestamp
-    can hold are left out: they would stop the stream."""
+    can hold are left out: they would stop the stream.
+
+    A new stream's watermark stands at 1970 and would drop what came before,
+    so event time is counted from the first time a timestamp can hold."""
     size = f"{window_ms} milliseconds"
+    offset = f"{(offset_ms - FIRST_MS) % window_ms} milliseconds"
     timed = (
         enriched.filter(fits_timestamp(F.col(time_col)))
-        .select(key, "mac", millis_to_timestamp(F.col(time_col)).alias("event_time"))
+        .select(key, "mac", millis_to_timestamp(F.col(time_col) - FIRST_MS).alias("event_time"))
         .withWatermark("event_time", f"{delay_ms} milliseconds")
-        .withColumn("window", F.window("event_time", size, size, f"{offset_ms} milliseconds"))
+        .withColumn("window", F.window("event_time", size, size, offset))
     )
     devices = timed.dropDuplicates(["window", key, "mac"])
     return devices.groupBy("window", key).agg(F.count(F.lit(1)).alias("total")).select(
         key,
         "total",
-        F.unix_millis(F.col("window.start")).alias("start_time"),
-        F.unix_millis(F.col("window.end")).alias("end_time"),
-    )
-
-
-def uv_stream(
-    sightings: DataFrame,
-    snap: Snapshot,
-    result_path: str,
-    checkpoint: str,
-    delay_ms: int = 0,
-    window_ms: int = 1000,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start appending final project windows to a Parquet result table."""
-    counts = windowed_distinct(
-        countable(enrich(sightings, snap)), "proid", window_ms=window_ms, delay_ms=delay_ms
-    )
-    return (
-        counts.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start(result_path)
+        (F.unix_millis(F.col("window.start")) + FIRST_MS).alias("start_time"),
+        (F.unix_millis(F.col("window.end")) + FIRST_MS).alias("end_time"),
     )
 
 
@@ -90,36 +69,3 @@ def report_lines(
     if path is None:
         return writer.format("console").option("truncate", "false").start()
     return writer.format("text").start(path)
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB instead of the JVM heap.
-
-    State holds one row per (window, project, device) until the window closes;
-    with many devices per window that outgrows executor memory, which RocksDB
-    spills to local disk and checkpoints incrementally. Set before the first
-    start of a query: the choice is recorded in its checkpoint.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
-def dropped_late(query: StreamingQuery) -> int:
-    """Sightings the query dropped as late, over its retained progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        # A row dropped by one stateful operator never reaches the next, so
-        # the drops of all operators add up without double counting.
-        for op in progress.get("stateOperators") or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
-
-
-def write_run_metrics(spark: SparkSession, path: str, metrics: dict) -> None:
-    """Store a run's metrics as one JSON line next to its outputs."""
-    spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(path)

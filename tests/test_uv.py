@@ -185,3 +185,11 @@ def test_quarantine_agrees_with_the_reject_summary(spark, data_root, scratch, mo
     summary = {(r.topic, r.reject_reason): r.records for r in change_plans.reject_summary(spark, tables).collect()}
     assert "null_project" in {reason for _, reason in summary}
     assert {(r.topic, r.reject_reason): r["count"] for r in kept.groupBy("topic", "reject_reason").count().collect()} == summary
+
+
+def test_times_at_the_ends_of_64_bits_are_counted(spark):
+    """A window bound that no 64-bit number can hold is NULL."""
+    most, least = 2**63 - 1, -(2**63)
+    rows = spark.createDataFrame([("p", "a", most), ("p", "b", least), ("p", "c", -1)], "mmac string, mac string, dtime long")
+    got = counting.distinct_per_window(rows, "mmac").collect()
+    assert bag(got) == bag([("p", 1, most - most % 1000, None), ("p", 1, None, None), ("p", 1, -1000, 0)])
