@@ -156,16 +156,21 @@ def start(
         return uv.report_lines(windows, checkpoint("lines"), f"{state_dir}/lines", trigger)
 
     spark.streams.addListener(job.listener)
-    steps = (parse, count, set_aside, report)
+    # Each step reads a table that the one before writes.
+    steps = ((parse,), (count, set_aside), (report,))
+    following = False
     try:
-        # In turn, so that each finds the table that the one before writes.
         for step in steps:
-            ingest.run_to_end(step(TO_THE_END))
+            job.queries = [stream(TO_THE_END) for stream in step]
+            for query in job.queries:
+                ingest.run_to_end(query)
         job.listener.wait()
+        job.queries = []
         if follow:
-            for step in steps:
-                job.queries.append(step(ingest.DEFAULT_TRIGGER))
+            for stream in (parse, count, set_aside, report):
+                job.queries.append(stream(ingest.DEFAULT_TRIGGER))
+            following = True
     finally:
-        if not follow or len(job.queries) < len(steps):
+        if not following:
             job.stop()
     return job
