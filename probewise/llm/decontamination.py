@@ -3,13 +3,16 @@
 A document is contaminated where it holds a test item with few changed
 characters. An item that may have k errors is cut into k + 1 pieces: a copy with
 k errors leaves at least one piece intact (pigeonhole). All pieces are found
-in one pass over a text, and only around their hits is the edit distance
-computed, with Myers' bit-parallel algorithm.
+in one pass over a text. Short pieces also occur by chance, so a hit is checked
+in steps: its piece with the neighbouring one, then four pieces, and so on up to
+the whole item. Of m joined pieces, m - 1 errors are allowed: if both halves of
+a stretch had more than their share, so would the stretch. No copy is lost. Edit
+distances are computed with Myers' bit-parallel algorithm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -17,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ERRORS_PER_CHARACTER = 0.07
+ERRORS_PER_CHARACTER = 0.1
 # Shorter items occur in innocent texts and tell nothing.
 LEAST_WORDS = 5
 # Characters of test items that are searched for in one pass over the documents.
@@ -60,12 +63,14 @@ class Items:
     errors: float
 
     def __post_init__(self) -> None:
-        pieces: dict[str, list[tuple[int, int]]] = {}
+        pieces: dict[str, list[tuple[int, int, int]]] = {}
+        self._cuts = []
         for n, (_, text) in enumerate(self.items):
             count = self.budget(text) + 1
             cuts = [len(text) * i // count for i in range(count + 1)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                pieces.setdefault(text[a:b], []).append((n, b - 1))
+            self._cuts.append(cuts)
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                pieces.setdefault(text[a:b], []).append((n, i, b - 1))
         self._pieces = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self._pieces.add_word(piece, places)
@@ -76,33 +81,55 @@ class Items:
 
     def matches(self, text: str) -> list[dict]:
         """``item_id, distance`` of the items that ``text`` (in normal form) holds."""
-        starts: dict[int, set[int]] = {}
+        hits: dict[int, dict[int, set[int]]] = {}
         for end, places in self._pieces.iter(text) if self.items else ():
-            for n, offset in places:
-                starts.setdefault(n, set()).add(end - offset)
+            for n, piece, offset in places:
+                hits.setdefault(n, {}).setdefault(piece, set()).add(end - offset)
         found = []
-        for n, at in starts.items():
-            item_id, item = self.items[n]
-            most = self.budget(item)
-            distances = [distance_within(item, text[a:b], most) for a, b in _spans(sorted(at), len(item), most)]
-            best = min((d for d in distances if d is not None), default=None)
+        for n, starts in hits.items():
+            best = self._distance(n, starts, text)
             if best is not None:
-                found.append({"item_id": item_id, "distance": best})
+                found.append({"item_id": self.items[n][0], "distance": best})
         return found
 
-
-def _spans(starts: list[int], length: int, most: int) -> Iterator[tuple[int, int]]:
-    """Stretches of text around possible starts, joined where they overlap."""
-    begin, end = None, 0
+    def _distance(self, n: int, starts: dict[int, set[int]], text: str) -> int | None:
+        """The distance of item ``n``, given where it would start by the hits of each piece; None above its budget."""
+        item, cuts = self.items[n][1], self._cuts[n]
+        count, width = len(cuts) - 1, 1
+        while 2 * width < count and starts:
+            width *= 2
+            joined: dict[int, set[int]] = {}
+            for part, at in starts.items():
+                joined.setdefault(part // 2, set()).update(at)
+            starts = {}
+            for part, at in joined.items():
+                first, last = part * width, min((part + 1) * width, count)
+                a, b = cuts[first], cuts[last]
+                near = [s for _, group in _near(item[a:b], text, [s + a for s in at], last - first - 1) for s in group]
+                if near:
+                    starts[part] = {s - a for s in near}
+        whole = set().union(*starts.values())
+        return min((d for d, _ in _near(item, text, whole, count - 1)), default=None)
+
+
+def _near(pattern: str, text: str, starts: Iterable[int], most: int) -> Iterator[tuple[int, list[int]]]:
+    """The distance of ``pattern`` in each stretch of text where it is at most ``most``, with the possible starts there."""
+    for group in _groups(sorted(starts), len(pattern) + 2 * most):
+        distance = distance_within(pattern, text[max(0, group[0] - most) : group[-1] + len(pattern) + most], most)
+        if distance is not None:
+            yield distance, group
+
+
+def _groups(starts: list[int], reach: int) -> Iterator[list[int]]:
+    """Possible starts, together where the text around them overlaps."""
+    group: list[int] = []
     for s in starts:
-        if begin is not None and s - most > end:
-            yield begin, end
-            begin = None
-        if begin is None:
-            begin = max(0, s - most)
-        end = s + length + most
-    if begin is not None:
-        yield begin, end
+        if group and s - group[-1] > reach:
+            yield group
+            group = []
+        group.append(s)
+    if group:
+        yield group
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:

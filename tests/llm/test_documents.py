@@ -185,6 +185,20 @@ def test_items_are_found_with_errors(spark, docs):
     assert decontamination.contaminated(frame, tests.limit(0)).count() == 0
 
 
+def test_every_copy_within_a_tenth_is_found():
+    rng = random.Random(11)
+    items = [(n, sentence(rng, rng.randint(16, 70))) for n in range(6)]
+    search = decontamination.Items(items, decontamination.ERRORS_PER_CHARACTER)
+    for n, item in items * 3:
+        copy = list(item)
+        for at in sorted(rng.sample(range(len(item)), len(item) // 10), reverse=True):
+            copy[at : at + 1] = rng.choice(["", "#", copy[at] + "w"])
+        text = f"{sentence(rng, rng.randint(0, 40))} {''.join(copy)} {sentence(rng, 9)}"
+        expected = {i: d for i, t in items if (d := edit_distance(t, text)) <= len(t) // 10}
+        assert n in expected
+        assert {m["item_id"]: m["distance"] for m in search.matches(text)} == expected
+
+
 def test_targets_fill_up_to_the_caps(spark):
     rng = random.Random(8)
     sizes = {f"s{i:02}": rng.choice([0, 1, 10, 500, 9000]) for i in range(11)} | {None: 40}
