@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from unicodedata import east_asian_width
 
 import ahocorasick
 import pandas as pd
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 ERRORS_PER_CHARACTER = 0.1
 # Shorter items occur in innocent texts and tell nothing.
 LEAST_WORDS = 5
+# As much as these words hold, for texts without spaces.
+LEAST_LETTERS = 24
 # Characters of test items that are searched for in one pass over the documents.
 BLOCK_CHARACTERS = 4_000_000
 
@@ -34,6 +37,15 @@ def normal(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def tells(text: str) -> bool:
+    """Whether an item is long enough, in words or in letters and digits.
+
+    A wide character, as in Chinese or Japanese, says as much as three letters.
+    """
+    letters = sum(3 if east_asian_width(c) == "W" else 1 for c in text if c.isalnum())
+    return len(text.split()) >= LEAST_WORDS or letters >= LEAST_LETTERS
+
+
 def distance_within(pattern: str, text: str, most: int) -> int | None:
     """The smallest edit distance between ``pattern`` and any part of ``text``; None above ``most``."""
     places: dict[str, int] = {}
@@ -139,7 +151,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     count = max(1, -(-size // BLOCK_CHARACTERS))
     for i in range(count):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(count)) == i).collect()
-        yield sorted((r.item_id, normal(r.text)) for r in rows if r.item_id is not None and len(r.text.split()) >= LEAST_WORDS)
+        yield sorted((r.item_id, normal(r.text)) for r in rows if r.item_id is not None and tells(r.text))
 
 
 def _matches(items: list[tuple[int, str]], errors: float):
@@ -155,8 +167,8 @@ def _matches(items: list[tuple[int, str]], errors: float):
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", errors: float = ERRORS_PER_CHARACTER) -> DataFrame:
     """``doc_id, item_id, distance``: a row for each test item that a document holds.
 
-    Case and white space do not count. Items without id or with fewer than
-    ``LEAST_WORDS`` words are left out. Without items there are no rows.
+    Case and white space do not count. Items without id and items too short to
+    tell anything are left out. Without items there are no rows.
     """
     found = None
     for items in _blocks(benchmark):

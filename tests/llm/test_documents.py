@@ -199,6 +199,14 @@ def test_every_copy_within_a_tenth_is_found():
         assert {m["item_id"]: m["distance"] for m in search.matches(text)} == expected
 
 
+def test_items_without_spaces_are_found(spark):
+    items = ["下列哪座城市离海最远", "次のうち海から最も遠い町はどれですか", "เมืองใดต่อไปนี้อยู่ไกลจากทะเลมากที่สุด", "x + y = 3 ?", "海", "seaside"]
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    frame = spark.createDataFrame([(i, f"so: {t}!") for i, t in enumerate(items)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.distance) for r in decontamination.contaminated(frame, tests).collect()}
+    assert found == {(i, i, 0) for i in range(4)}
+
+
 def test_targets_fill_up_to_the_caps(spark):
     rng = random.Random(8)
     sizes = {f"s{i:02}": rng.choice([0, 1, 10, 500, 9000]) for i in range(11)} | {None: 40}
