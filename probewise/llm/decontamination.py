@@ -12,15 +12,18 @@ distances are computed with Myers' bit-parallel algorithm.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from unicodedata import east_asian_width
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probewise.operators.dimension import broadcast_if_small, measure
+from probewise.session import run_folder
+
 ERRORS_PER_CHARACTER = 0.1
 # Shorter items occur in innocent texts and tell nothing.
 LEAST_WORDS = 5
@@ -144,14 +147,24 @@ def _groups(starts: list[int], reach: int) -> Iterator[list[int]]:
         yield group
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+class _Blocks:
     """The test items in normal form, a bounded number of characters at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text IS NOT NULL").distinct()
-    size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    count = max(1, -(-size // BLOCK_CHARACTERS))
-    for i in range(count):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(count)) == i).collect()
-        yield sorted((r.item_id, normal(r.text)) for r in rows if r.item_id is not None and tells(r.text))
+
+    def __init__(self, benchmark: DataFrame) -> None:
+        self._items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text IS NOT NULL").distinct()
+        size = self._items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+        self.count = max(1, -(-size // BLOCK_CHARACTERS))
+
+    def read(self, i: int) -> list[tuple[int, str]]:
+        rows = self._items.filter(F.pmod(F.xxhash64("text"), F.lit(self.count)) == i).collect()
+        return sorted((r.item_id, normal(r.text)) for r in rows if r.item_id is not None and tells(r.text))
+
+    def each_written(self, spark: SparkSession, find: Callable[[list[tuple[int, str]]], DataFrame]) -> DataFrame:
+        """What ``find`` gives for all blocks. Each result is written before the next block is read, so one block is held at a time."""
+        folder = run_folder(spark, "benchmark")
+        for i in range(self.count):
+            find(self.read(i)).write.mode("append").parquet(folder)
+        return spark.read.parquet(folder)
 
 
 def _matches(items: list[tuple[int, str]], errors: float):
@@ -170,15 +183,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     Case and white space do not count. Items without id and items too short to
     tell anything are left out. Without items there are no rows.
     """
-    found = None
-    for items in _blocks(benchmark):
-        here = docs.select(F.col(doc_id).alias("doc_id"), F.explode(_matches(items, errors)(F.col(text))).alias("m")).select("doc_id", "m.*")
-        found = here if found is None else found.unionByName(here)
-    return found
+
+    def find(items: list[tuple[int, str]]) -> DataFrame:
+        return docs.select(F.col(doc_id).alias("doc_id"), F.explode(_matches(items, errors)(F.col(text))).alias("m")).select("doc_id", "m.*")
+
+    blocks = _Blocks(benchmark)
+    return find(blocks.read(0)) if blocks.count == 1 else blocks.each_written(docs.sparkSession, find)
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, text: str = "text", errors: float = ERRORS_PER_CHARACTER) -> DataFrame:
     """The documents that hold no test item, with their own columns."""
-    for items in _blocks(benchmark):
-        docs = docs.filter(F.size(_matches(items, errors)(F.col(text))) == 0)
-    return docs
+    blocks = _Blocks(benchmark)
+    if blocks.count == 1:
+        return docs.filter(F.size(_matches(blocks.read(0), errors)(F.col(text))) == 0)
+    # Ids may be missing or repeat; whether a document is clean depends on its text alone.
+    digest = F.sha2(docs[text].cast("binary"), 256)
+
+    def find(items: list[tuple[int, str]]) -> DataFrame:
+        return docs.filter(F.size(_matches(items, errors)(F.col(text))) > 0).select(digest.alias("digest")).distinct()
+
+    found = blocks.each_written(docs.sparkSession, find)
+    rows, size = measure(found)
+    return docs.join(broadcast_if_small(found, rows, size), digest == found["digest"], "left_anti")

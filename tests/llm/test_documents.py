@@ -207,6 +207,22 @@ def test_items_without_spaces_are_found(spark):
     assert found == {(i, i, 0) for i in range(4)}
 
 
+def test_blocks_of_items_are_searched_one_by_one(spark, monkeypatch, capsys):
+    rng = random.Random(12)
+    items = [(i, sentence(rng, 12)) for i in range(9)]
+    texts = [f"{sentence(rng, 9)} {t} {sentence(rng, 9)}" for _, t in items] + [None, "", sentence(rng, 40), f"{items[0][1]} {items[8][1]}"]
+    frame = spark.createDataFrame([(None if i == 3 else i % 12, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    expected = sorted(decontamination.contaminated(frame, tests).collect(), key=str)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 150)
+    found, clean = decontamination.contaminated(frame, tests), decontamination.keep_clean(frame, tests)
+    assert len(expected) == 11 and sorted(found.collect(), key=str) == expected
+    assert clean.columns == frame.columns and sorted(clean.collect(), key=str) == sorted(frame.collect()[9:12], key=str)
+    found.explain()
+    clean.explain()
+    assert "EvalPython" not in capsys.readouterr().out  # no search, and so no items, are left in the plans
+
+
 def test_targets_fill_up_to_the_caps(spark):
     rng = random.Random(8)
     sizes = {f"s{i:02}": rng.choice([0, 1, 10, 500, 9000]) for i in range(11)} | {None: 40}
