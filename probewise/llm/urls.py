@@ -63,8 +63,9 @@ def mine_rules(
     """``tokens, confidence, support``: token combinations that mark bad URLs.
 
     ``labelled`` has ``id, url, bad``. Tokens that occur in exactly the same
-    URLs tell the same, so one stands for all of them; without this, a long
-    URL that repeats often would have a combination for each subset of its tokens.
+    URLs tell the same, so one stands for all of them while mining; without this,
+    a long URL that repeats often would have a combination for each subset of its
+    tokens. Each entry of ``tokens`` lists all that it stands for: any of them fits.
     A combination that contains another rule's adds nothing and is left out.
     """
     each = labelled.select("id", F.explode(url_tokens(F.col("url"))).alias("token"))
@@ -72,7 +73,7 @@ def mine_rules(
     least = max(min_support * urls, MIN_URLS)
     seen = F.xxhash64("id")
     tokens = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(seen).alias("x"), F.sum(F.shiftright(seen, 24)).alias("s"))
-    frequent = tokens.filter(F.col("n") >= least).groupBy("n", "x", "s").agg(F.min("token").alias("token")).select("token")
+    frequent = tokens.filter(F.col("n") >= least).groupBy("n", "x", "s").agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("same"))
     marked = labelled.filter("bad").select("id", F.lit(BAD).alias("token"))
     items = each.join(frequent, "token", "left_semi").select("id", "token").unionByName(marked)
     baskets = items.groupBy("id").agg(F.collect_set("token").alias("items"))
@@ -84,7 +85,9 @@ def mine_rules(
     longer = rules.select("tokens", F.explode("tokens").alias("first")).join(short, "first").filter(
         (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)
     )
-    return rules.join(longer.select("tokens").distinct(), "tokens", "left_anti")
+    shortest = rules.join(longer.select("tokens").distinct(), "tokens", "left_anti")
+    each_token = shortest.select("*", F.explode("tokens").alias("token")).join(frequent, "token")
+    return each_token.groupBy("tokens", "confidence", "support").agg(F.sort_array(F.collect_list("same")).alias("same")).select(F.col("same").alias("tokens"), "confidence", "support")
 
 
 def judge_urls(
@@ -99,10 +102,10 @@ def judge_urls(
     own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
     labelled = own.join(labels.groupBy(F.col("id").alias("page_id")).agg(F.bool_or("bad").alias("bad")), "page_id").select(F.col("page_id").alias("id"), "url", "bad")
     mined = freeze(spark, mine_rules(labelled), f"{folder}/mined")
-    index = mined.select(F.element_at("tokens", -1).alias("token"), F.col("tokens").alias("all"))
+    index = mined.select(F.explode(F.element_at("tokens", -1)).alias("token"), F.col("tokens").alias("all"))
     rows, _ = measure(index.select("token"))
     keyed = own.select("page_id", url_tokens(F.col("url")).alias("tokens")).select("page_id", "tokens", F.explode("tokens").alias("token"))
-    hits = keyed.join(broadcast_if_small(index, rows), "token").filter(F.size(F.array_except("all", "tokens")) == 0)
+    hits = keyed.join(broadcast_if_small(index, rows), "token").filter(F.forall("all", lambda same: F.arrays_overlap(same, "tokens")))
     blocked = hits.select("page_id").distinct().withColumn("hit", F.lit(True))
     host, path = host_and_path(F.col("url"))
     placed = own.select("page_id", host.alias("host"), path.alias("path")).join(blocked, "page_id", "left")

@@ -35,6 +35,14 @@ def test_verdicts(spark, scratch):
     assert [(found[i].rule, found[i].verdict) for i in range(1000, 1005)] == [("a.net/en/", "allow"), ("net/", "block"), (None, "allow"), (None, "allow"), ("b.com/x", "block")]
 
 
+def test_tokens_seen_together_block_alone(spark, scratch):
+    pages = [(i, f"http://s.org/{('cheap/pills', 'news')[i % 2]}/{i}") for i in range(100)]
+    more = [(100, "http://s.org/pills"), (101, "http://s.org/cheap"), (102, "http://s.org/town")]
+    labels = spark.createDataFrame([(i, i % 2 == 0) for i in range(100)], "id long, bad boolean")
+    found = urls.judge_urls(spark, spark.createDataFrame(pages + more, "page_id long, url string"), labels, RULES, scratch)
+    assert {r.page_id: r.verdict for r in found.filter("page_id >= 100").collect()} == {100: "block", 101: "block", 102: "allow"}
+
+
 def test_no_labels_allow(spark, scratch):
     frame = spark.createDataFrame([(1, "http://c.org/")], "page_id long, url string")
     none = spark.createDataFrame([], "id long, bad boolean")
