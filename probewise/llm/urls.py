@@ -20,9 +20,8 @@ from probewise.llm.text import ascii_lower
 from probewise.operators.dimension import broadcast_if_small, freeze, measure
 
 BAD = "="  # no URL token holds this character
-MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.6
-# However few URLs are labelled, a combination seen less often tells nothing.
+# A combination seen in fewer bad URLs tells nothing, however many are labelled.
 MIN_URLS = 20
 
 
@@ -57,30 +56,32 @@ def url_tokens(url: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(F.coalesce(url, F.lit(""))), r"[^\p{L}\p{N}]+")), lambda t: t != "")
 
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
-) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``tokens, confidence, support``: token combinations that mark bad URLs.
 
     ``labelled`` has ``id, url, bad``. Tokens that occur in exactly the same
     URLs tell the same, so one stands for all of them while mining; without this,
     a long URL that repeats often would have a combination for each subset of its
     tokens. Each entry of ``tokens`` lists all that it stands for: any of them fits.
-    A combination that contains another rule's adds nothing and is left out.
+    A combination that contains another rule's adds nothing and is left out, so
+    tokens that make a rule alone, like the host of a bad site, are not combined.
     """
-    each = labelled.select("id", F.explode(url_tokens(F.col("url"))).alias("token"))
+    each = labelled.select("id", "bad", F.explode(url_tokens(F.col("url"))).alias("token"))
     urls = labelled.count()
-    least = max(min_support * urls, MIN_URLS)
     seen = F.xxhash64("id")
-    tokens = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(seen).alias("x"), F.sum(F.shiftright(seen, 24)).alias("s"))
-    frequent = tokens.filter(F.col("n") >= least).groupBy("n", "x", "s").agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("same"))
+    tokens = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(seen).alias("x"), F.sum(F.shiftright(seen, 24)).alias("s"), F.count_if("bad").alias("n_bad"))
+    frequent = tokens.filter(F.col("n_bad") >= min_urls).groupBy("n", "x", "s", "n_bad").agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("same"))
+    confidence = F.col("n_bad") / F.col("n")
+    alone = frequent.filter(confidence >= min_confidence).select(F.array("token").alias("tokens"), confidence.alias("confidence"), (F.col("n_bad") / max(urls, 1)).alias("support"))
     marked = labelled.filter("bad").select("id", F.lit(BAD).alias("token"))
-    items = each.join(frequent, "token", "left_semi").select("id", "token").unionByName(marked)
+    items = each.join(frequent.filter(confidence < min_confidence), "token", "left_semi").select("id", "token").unionByName(marked)
     baskets = items.groupBy("id").agg(F.collect_set("token").alias("items"))
-    # Support counts all labelled URLs, also those without a frequent token.
-    share = min(1.0, least / max(baskets.count(), 1))
+    size = max(baskets.count(), 1)
+    # Half a URL less, as the share is rounded up to whole URLs again.
+    share = min(1.0, (min_urls - 0.5) / size)
     found = FPGrowth(minSupport=share, minConfidence=min_confidence).fit(baskets).associationRules
-    rules = found.filter(F.col("consequent")[0] == BAD).select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
+    rules = found.filter(F.col("consequent")[0] == BAD).select(F.sort_array("antecedent").alias("tokens"), "confidence", (F.col("support") * size / max(urls, 1)).alias("support"))
+    rules = rules.unionByName(alone)
     short = rules.select(F.col("tokens").alias("part"), F.element_at("tokens", 1).alias("first"))
     longer = rules.select("tokens", F.explode("tokens").alias("first")).join(short, "first").filter(
         (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)

@@ -43,6 +43,12 @@ def test_tokens_seen_together_block_alone(spark, scratch):
     assert {r.page_id: r.verdict for r in found.filter("page_id >= 100").collect()} == {100: "block", 101: "block", 102: "allow"}
 
 
+def test_rare_bad_hosts_block_among_many_urls(spark):
+    rows = [(i, f"http://spam.org/{i}" if i < 20 else f"http://good.org/{i}", i < 20) for i in range(6000)]
+    found = urls.mine_rules(spark.createDataFrame(rows, "id long, url string, bad boolean")).collect()
+    assert [(r.tokens, r.confidence) for r in found] == [([["spam"]], 1.0)]
+
+
 def test_no_labels_allow(spark, scratch):
     frame = spark.createDataFrame([(1, "http://c.org/")], "page_id long, url string")
     none = spark.createDataFrame([], "id long, bad boolean")
