@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewise.llm import decontamination, maincontent, mixture, packing, passages, quality, simhash, urls, warc
+from probewise.llm import (
+    alignment, classifier, decontamination, maincontent, mixture, packing, passages, quality, resampling, simhash, urls, warc,
+)
 from probewise.session import run_folder, table_path
 
 # Sites and sections that are blocked or allowed whatever their URLs look like.
@@ -89,3 +91,29 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token ids in rows of equal length."""
     return packing.pack(_table(spark, tables_dir, "documents"), packing.Vocabulary.read())
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from four fifths of the rows; the rest is held out to test it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, tables_dir, "documents")
+    good = _table(spark, tables_dir, "labels").filter((F.col("quality") == 1) & ~held_out).select("doc_id")
+    model = classifier.train(*classifier.examples(docs.filter(~held_out), good))
+    return classifier.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= classifier.GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual its links are in the corpus."""
+    found = alignment.align(_table(spark, tables_dir, "documents"), alignment.Tokenizers.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = alignment.weigh_links(spark, found.withColumn("groups_sha256", digest).drop("groups"), run_folder(spark, "alignment"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents ranked by a weighted draw of those worded like the benchmark."""
+    return resampling.resample(
+        spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), run_folder(spark, "resampling")
+    )
