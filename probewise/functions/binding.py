@@ -77,3 +77,9 @@ def bad_number(fields: Column, typed: dict[str, Column]) -> Column:
     for col in INTEGER_COLUMNS:
         cond = cond | (fields[BIND_KEYS[col]].isNotNull() & typed[col].isNull())
     return cond
+
+
+def probe_name(mmac: Column) -> Column:
+    """A probe's address without outer spaces and with A-Z in lower case; NULL if nothing is left."""
+    name = F.translate(F.btrim(mmac, F.lit(" ")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.nullif(name, F.lit(""))

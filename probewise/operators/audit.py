@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from probewise.functions import binding
 from probewise.functions.timefmt import window_end, window_start
+from probewise.operators import changes
+
+# Columns in which a before-image must agree with the row as last seen.
+_COMPARED = ("dtime", "in_time", "mmac", "rid", "mac")
 
 # Log positions per block in the lateness audit. A block is the unit one task
 # orders, so this bounds the rows any single task sorts.
@@ -122,3 +127,32 @@ def stream_loss_by_window(marked: DataFrame, key: str = "proid", window_ms: int
         "on_time_total",
         "late_sightings",
     )
+
+
+def lost_changes(log: DataFrame) -> DataFrame:
+    """``seq, dataid, previous_seq``: records whose before-image is not what the record
+    before of the same row left, so that changes between the two were never captured.
+
+    Snapshot reads have no before-image to compare, but later records are compared
+    with them. Records that do not bind or name no row are skipped.
+    """
+    bound = changes.bind_records(changes.select_tables(log), keep=("seq",), with_before=True)
+    members = binding.bound_members(F.col("before"))
+    keys = binding.bound_keys(members)
+    collision = F.coalesce(binding.has_collision(keys), F.lit(False))
+    fields = binding.bound_map(members, keys, collision)
+    before = binding.bind_columns(fields)
+    reason = F.coalesce("reject_reason", F.lit("null_dtime"))
+    broken = ~reason.isin("null_dtime", "no_after") | collision | F.coalesce(binding.bad_number(fields, before), F.lit(False))
+    existed, exists = F.col("before").isNotNull(), reason != "no_after"
+    images = bound.filter(~broken).select(
+        "seq", "op", F.when(exists, F.col("dataid")).otherwise(before["dataid"]).alias("dataid"),
+        F.when(existed, F.struct(*(before[c].alias(c) for c in _COMPARED))).alias("before"),
+        F.when(exists, F.struct(*_COMPARED)).alias("after"),
+    )
+    in_order = Window.partitionBy("dataid").orderBy("seq")
+    steps = images.filter(F.col("dataid").isNotNull()).dropDuplicates(["seq"]).select(
+        "seq", "dataid", "op", "before", F.lag("seq").over(in_order).alias("previous_seq"), F.lag("after").over(in_order).alias("left")
+    )
+    compared = F.col("previous_seq").isNotNull() & ~F.col("op").eqNullSafe("r")
+    return steps.filter(compared & ~F.col("before").eqNullSafe(F.col("left"))).select("seq", "dataid", "previous_seq")

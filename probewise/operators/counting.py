@@ -137,3 +137,21 @@ def rollup_sketches(sketches: DataFrame, key: str, size_ms: int) -> DataFrame:
             window_end(F.col("start_time"), size_ms).alias("end_time"),
         )
     )
+
+
+def window_devices(sightings: DataFrame, key: str = "proid", size_ms: int = 1000) -> DataFrame:
+    """``key, mac, start_time, last``: each device of a window once, with its last time there."""
+    return sightings.groupBy(key, "mac", window_start(F.col("dtime"), size_ms).alias("start_time")).agg(F.max("dtime").alias("last"))
+
+
+def recount_windows(counted: DataFrame, arrived: DataFrame, key: str = "proid") -> DataFrame:
+    """``key, start_time, old_total, total`` of the windows whose total later sightings change.
+
+    ``counted`` and ``arrived`` come from :func:`window_devices`. Only the windows
+    that ``arrived`` names are counted again. A NULL device is one device.
+    """
+    touched = arrived.select(key, "start_time").distinct()
+    again = counted.join(touched, [key, "start_time"], "left_semi").select(key, "start_time", "mac", F.lit(1).alias("old"))
+    devices = again.unionByName(arrived.select(key, "start_time", "mac", F.lit(0).alias("old"))).groupBy(key, "start_time", "mac").agg(F.max("old").alias("old"))
+    totals = devices.groupBy(key, "start_time").agg(F.sum("old").alias("old_total"), F.count(F.lit(1)).alias("total"))
+    return totals.filter(F.col("total") != F.col("old_total"))

@@ -9,6 +9,10 @@ of the log is never gathered in one task.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -113,3 +117,56 @@ def owner_suggestions(enriched: DataFrame) -> DataFrame:
     return sums.groupBy("mmac").agg(best.alias("best"), F.max(F.when(F.col("proid").isNull(), F.col("n"))).alias("presences")).select(
         "mmac", "best.proid", F.coalesce(-F.col("best.less"), F.lit(0)).cast("long").alias("shared"), "presences"
     )
+
+
+def presence_changes(visits: DataFrame, day_ms: int = DAY_MS, offset_ms: int = DAY_OFFSET_MS) -> DataFrame:
+    """``proid, day, at, change``: by how much the number of devices at a project
+    changes at an instant, each day beginning with those still there from before."""
+    days = F.sequence(window_start(F.col("start_time"), day_ms, offset_ms), window_start(F.col("end_time"), day_ms, offset_ms), F.lit(day_ms))
+    parts = visits.select("proid", "start_time", "end_time", F.explode(days).alias("day"))
+    arrives = F.struct(F.greatest("start_time", "day").alias("at"), F.lit(1).alias("change"))
+    # Present up to and including the last sighting.
+    leaves = F.struct(F.try_add(F.col("end_time"), F.lit(1)).alias("at"), F.lit(-1).alias("change"))
+    each = parts.select("proid", "day", F.inline(F.array(arrives, leaves))).filter(F.col("at") - F.col("day") < day_ms)
+    return each.groupBy("proid", "day", "at").agg(F.sum("change").alias("change"))
+
+
+def peak_occupancy(changes: DataFrame, day_ms: int = DAY_MS, block_ms: int = 60_000) -> DataFrame:
+    """``proid, peak, peak_time, start_time, end_time``: the most devices at a project
+    at one instant of each day and the first such instant, from :func:`presence_changes`.
+
+    Changes are summed up per block of time first and put in order within blocks,
+    so no task has to order a whole day of a busy project. ``changes`` is read
+    twice and should be stored.
+    """
+    blocked = changes.withColumn("block", F.floor((F.col("at") - F.col("day")) / block_ms))
+    before = Window.partitionBy("proid", "day").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy("proid", "day", "block").agg(F.sum("change").alias("total"))
+    carried = totals.select("proid", "day", "block", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("proid", "day", "block").orderBy("at")
+    present = blocked.join(carried, ["proid", "day", "block"]).withColumn("present", F.col("carried") + F.sum("change").over(within))
+    peak = F.max(F.struct("present", (-F.col("at")).alias("less"))).alias("peak")
+    return present.groupBy("proid", "day").agg(peak).select(
+        "proid", F.col("peak.present").alias("peak"), (-F.col("peak.less")).alias("peak_time"),
+        F.col("day").alias("start_time"), window_end(F.col("day"), day_ms).alias("end_time"),
+    )
+
+
+def daily_routes(visits: DataFrame, day_ms: int = DAY_MS, offset_ms: int = DAY_OFFSET_MS) -> DataFrame:
+    """``sequence``: for each device and day the projects it visited in order, neighbouring repeats merged."""
+    day = window_start(F.col("start_time"), day_ms, offset_ms)
+    stops = visits.groupBy("mac", day.alias("day")).agg(F.sort_array(F.collect_list(F.struct("start_time", "proid"))).proid.alias("stops"))
+    moved = F.filter("stops", lambda stop, i: (i == 0) | (stop != F.get(F.col("stops"), i - 1)))
+    return stops.select(F.transform(moved, lambda stop: F.array(stop)).alias("sequence"))
+
+
+def frequent_routes(routes: DataFrame, share: Decimal) -> DataFrame:
+    """``route, sequences``: orders of two or more projects that at least ``share`` of
+    all ``routes`` follow, other projects in between allowed, found by PrefixSpan."""
+    total = routes.count()
+    if not total:
+        return routes.sparkSession.createDataFrame([], "route array<string>, sequences bigint")
+    # Half a sequence below the least whole number, so that rounding cannot shift it.
+    support = (math.ceil(share * total) - 0.5) / total
+    found = PrefixSpan(minSupport=max(support, 0.0), maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(routes)
+    return found.filter(F.size("sequence") > 1).select(F.flatten("sequence").alias("route"), F.col("freq").alias("sequences"))

@@ -138,3 +138,8 @@ def late_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = changes.sighting_rows(files.read_change_log(spark, tables_dir)).select("seq", "dtime")
     # The audit reads its input twice.
     return audit.late_sightings(dimension.freeze(spark, rows, f"{run_folder(spark, 'late_sightings')}/sightings"))
+
+
+def lost_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that show that the capture missed changes before them, such as while it was down."""
+    return audit.lost_changes(files.read_change_log(spark, tables_dir))

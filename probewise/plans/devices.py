@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from probewise.operators import devices
+from probewise.operators import devices, probes
 from probewise.operators.dimension import freeze
 from probewise.plans.history import dump_and_log_sightings
 from probewise.plans.uv import Snapshot, countable, enrich
@@ -40,3 +42,28 @@ def owner_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A likely project for each probe without an owner, to repair the owner table."""
     run = run_folder(spark, "owner_suggestions")
     return devices.owner_suggestions(_enriched(spark, tables_dir, run))
+
+
+def peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most devices at each project at one instant of each day, for staffing and safety limits."""
+    run = run_folder(spark, "peak_occupancy")
+    visits = devices.visits(countable(_enriched(spark, tables_dir, run)))
+    return devices.peak_occupancy(freeze(spark, devices.presence_changes(visits), f"{run}/changes"))
+
+
+def frequent_routes(spark: SparkSession, tables_dir: str, share: str = "0.01") -> DataFrame:
+    """The usual orders in which devices visit projects within a day, to place signs and offers."""
+    run = run_folder(spark, "frequent_routes")
+    visits = devices.visits(countable(_enriched(spark, tables_dir, run)))
+    return devices.frequent_routes(freeze(spark, devices.daily_routes(visits), f"{run}/routes"), Decimal(share))
+
+
+def probe_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often devices pass from one probe to another within a minute, to map which probes are neighbours."""
+    return probes.handovers(dump_and_log_sightings(spark, tables_dir))
+
+
+def probe_volume_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a probe's volume changed for good, such as after it was moved, blocked or replaced."""
+    counts = probes.hourly_counts(dump_and_log_sightings(spark, tables_dir, once=True))
+    return probes.volume_shifts(freeze(spark, counts, f"{run_folder(spark, 'probe_volume_shifts')}/counts"))

@@ -480,3 +480,92 @@ SELECT o.mmac, b.proid, coalesce(b.n, 0) AS shared,
        (SELECT count(*) FROM presence p WHERE p.mmac = o.mmac) AS presences
 FROM orphan o LEFT JOIN best b ON b.mmac = o.mmac
 """
+
+# Days at UTC+8 and the windows of one second, on epoch milliseconds.
+_DAY = "({0} - ((({0} + 28800000) % 86400000) + 86400000) % 86400000)"
+
+# One row per sighting of the log whose time a timestamp can hold, with its project.
+_LIVE = f"""{TYPED}, live AS (
+  SELECT DISTINCT seq, proid, mmac, mac, dtime FROM enriched WHERE dtime BETWEEN -62135596800000 AND 253402300799999
+)"""
+
+LIVE_VISITS = f"""WITH {_LIVE}, seen AS (
+  SELECT * FROM live WHERE mac <> '' AND proid IS NOT NULL
+), steps AS (
+  SELECT *, dtime - lag(dtime) OVER (PARTITION BY proid, mac ORDER BY dtime) AS pause FROM seen
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause > 300000)
+    OVER (PARTITION BY proid, mac ORDER BY dtime ROWS UNBOUNDED PRECEDING) AS visit
+  FROM steps
+)
+SELECT proid, mac, min(dtime) AS start_time, max(dtime) AS end_time, count(*) AS sightings
+FROM numbered GROUP BY proid, mac, visit
+HAVING max(dtime) + 300000 < (SELECT max(dtime) FROM seen)
+"""
+
+_PROBE = "nullif(translate(trim(mmac, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')"
+
+SILENT_PROBE_ALERTS = f"""WITH {_LIVE}, seen AS (
+  SELECT DISTINCT {_PROBE} AS mmac, dtime FROM live WHERE {_PROBE} IS NOT NULL
+), following AS (
+  SELECT *, lead(dtime) OVER (PARTITION BY mmac ORDER BY dtime) AS next FROM seen
+)
+SELECT mmac, dtime AS last_seen FROM following
+WHERE (next IS NULL OR next > dtime + 1800000) AND (SELECT max(dtime) FROM seen) > dtime + 1800000
+"""
+
+PEAK_OCCUPANCY = f"""WITH visits AS ({DEVICE_VISITS}), parts AS (
+  SELECT proid, unnest(range({_DAY.format("start_time")}, end_time + 1, 86400000)) AS day, start_time, end_time FROM visits
+), cut AS (
+  SELECT proid, day, greatest(start_time, day) AS a, least(end_time, day + 86399999) AS b FROM parts
+), present AS (
+  SELECT t.proid, t.day, t.a, count(*) AS n
+  FROM (SELECT DISTINCT proid, day, a FROM cut) t JOIN cut c ON c.proid = t.proid AND c.day = t.day AND t.a BETWEEN c.a AND c.b
+  GROUP BY ALL
+)
+SELECT proid, max(n) AS peak, arg_min(a, (-n, a)) AS peak_time, day AS start_time, day + 86400000 AS end_time
+FROM present GROUP BY proid, day
+"""
+
+RECOUNT_CHANGED_WINDOWS = f"""WITH {TYPED}, cut AS (
+  SELECT (min(epoch_us(captured_at)) + max(epoch_us(captured_at))) // 2 AS t FROM change_log
+), counted AS (
+  SELECT e.proid, coalesce('m' || e.mac, '-') AS device, dtime, {_START_1S} AS start_time,
+         epoch_us(l.captured_at) <= (SELECT t FROM cut) AS early
+  FROM enriched e JOIN (SELECT DISTINCT seq, captured_at FROM change_log) l USING (seq) WHERE e.proid IS NOT NULL
+)
+SELECT proid, count(DISTINCT device) FILTER (WHERE early) AS old_total, count(DISTINCT device) AS total,
+       start_time, start_time + 1000 AS end_time
+FROM counted WHERE start_time + 1000 <= (SELECT max(dtime) FROM counted WHERE early)
+GROUP BY proid, start_time HAVING old_total <> total
+"""
+
+PROBE_HANDOVER = f"""WITH {_PLACED}, named AS (
+  SELECT DISTINCT mac, dtime, {_PROBE} AS mmac FROM moments WHERE mac <> '' AND {_PROBE} IS NOT NULL
+), steps AS (
+  SELECT mac, dtime, lag(dtime) OVER (PARTITION BY mac ORDER BY dtime) AS earlier FROM (SELECT DISTINCT mac, dtime FROM named)
+)
+SELECT a.mmac AS from_mmac, b.mmac AS to_mmac, count(*) AS handovers, count(DISTINCT s.mac) AS devices
+FROM steps s JOIN named a ON a.mac = s.mac AND a.dtime = s.earlier JOIN named b ON b.mac = s.mac AND b.dtime = s.dtime
+WHERE s.dtime - s.earlier <= 60000 AND a.mmac <> b.mmac
+GROUP BY a.mmac, b.mmac
+"""
+
+PROBE_VOLUME_SHIFTS = f"""WITH {_PLACED}, named AS (
+  SELECT {_PROBE} AS mmac, dtime - ((dtime % 3600000) + 3600000) % 3600000 AS hour FROM moments WHERE {_PROBE} IS NOT NULL
+), hours AS (
+  SELECT hour, row_number() OVER (ORDER BY hour) AS k, count(*) OVER () AS n FROM (SELECT DISTINCT hour FROM named)
+), grid AS (
+  SELECT p.mmac, h.k, h.n, count(s.mmac) AS x
+  FROM (SELECT DISTINCT mmac FROM named) p CROSS JOIN hours h LEFT JOIN named s ON s.mmac = p.mmac AND s.hour = h.hour
+  GROUP BY ALL
+), sums AS (
+  SELECT *, sum(x) OVER (PARTITION BY mmac ORDER BY k) AS c, sum(x) OVER (PARTITION BY mmac) AS s,
+         stddev_pop(x) OVER (PARTITION BY mmac) AS spread FROM grid
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY mmac ORDER BY abs(n * c - k * s) DESC, k) AS place FROM sums
+)
+SELECT b.mmac, h.hour AS shift_time, c / b.k AS mean_before, (s - c) / (b.n - b.k) AS mean_after
+FROM best b JOIN hours h ON h.k = b.k + 1
+WHERE place = 1 AND abs(b.n * c - b.k * s) > 1.36 * spread * b.n * sqrt(b.n)
+"""

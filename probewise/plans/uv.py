@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewise.functions import render
+from probewise.functions.timefmt import window_end
 from probewise.operators import audit, changes, counting, dimension
 from probewise.plans import ingest as ingest_stage
 from probewise.session import run_folder
@@ -174,3 +175,39 @@ def uv_by_project_hour_sketch(spark: SparkSession, tables_dir: str) -> DataFrame
     sketches = counting.sketch_per_window(countable(enrich(rows, snap)), "proid")
     stored = write_result(spark, sketches, f"{run}/sketches_1s")
     return counting.rollup_sketches(stored, "proid", 3_600_000)
+
+
+def recount_changed_windows(spark: SparkSession, tables_dir: str, first_until_us: int | None = None) -> DataFrame:
+    """Corrections of published totals for the windows that late sightings changed.
+
+    Totals are first published from the records captured up to ``first_until_us``
+    (epoch microseconds, by default the middle of the log's span), for windows that
+    were over by then. The published table, ``totals``, keeps each total with the
+    ``version`` that set it; corrections are appended, and the highest version of
+    a window is in force.
+    """
+    run = run_folder(spark, "recount_changed_windows")
+    log = files.read_change_log(spark, tables_dir)
+    captured = F.unix_micros("captured_at")
+    if first_until_us is None:
+        first, last = log.agg(F.min(captured), F.max(captured)).first()
+        first_until_us = 0 if first is None else (first + last) // 2
+    snap = Snapshot(spark, files.read_probe_owner(spark, tables_dir), f"{run}/dim_snapshot")
+
+    def devices(rows: DataFrame, name: str) -> DataFrame:
+        sightings = countable(enrich(changes.sighting_rows(rows).select("dtime", "mmac", "mac"), snap))
+        return dimension.freeze(spark, counting.window_devices(sightings), f"{run}/{name}")
+
+    def publish(totals: DataFrame, version: int) -> None:
+        own = totals.select("proid", "old_total", "total", "start_time", window_end(F.col("start_time")).alias("end_time"))
+        own.write.mode("errorifexists").parquet(f"{run}/totals/version={version}")
+
+    counted = devices(log.filter(captured <= first_until_us), "counted")
+    until = counted.agg(F.max("last")).first()[0]
+    over = window_end(F.col("start_time")) <= F.lit(until).cast("long")
+    counted = counted.filter(over)
+    first_totals = counted.groupBy("proid", "start_time").agg(F.count(F.lit(1)).alias("total"))
+    publish(first_totals.withColumn("old_total", F.lit(None).cast("long")), 1)
+    arrived = devices(log.filter(captured > first_until_us), "arrived").filter(over)
+    publish(counting.recount_windows(counted, arrived), 2)
+    return spark.read.parquet(f"{run}/totals").filter("version = 2").drop("version")

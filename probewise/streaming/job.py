@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,15 @@ from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from probewise import schemas
 from probewise.functions.timefmt import fits_timestamp
+from probewise.operators.devices import VISIT_GAP_MS, named_devices
 from probewise.plans.uv import Snapshot, countable, enrich
 from probewise.streaming import ingest, uv
 
 TO_THE_END = {"availableNow": True}
+VISIT = "proid string, mac string, start_time bigint, end_time bigint, sightings bigint, run int"
 RESULT = T.StructType([*schemas.UV_RESULT.fields, T.StructField("run", T.IntegerType())])
 _STARTS = "run int"
+_PARTITIONS = "state_partitions int"
 _DROPS = "batch_id bigint, dropped bigint"
 
 
@@ -89,12 +94,13 @@ class LiveJob:
     spark: SparkSession
     state_dir: str
     run: int
+    schema: T.StructType | str = RESULT
     queries: list[StreamingQuery] = field(default_factory=list)
     listener: LateDrops | None = None
 
     def results(self) -> DataFrame:
-        """``proid, total, start_time, end_time, run``: final windows and the run that emitted each."""
-        return self.spark.read.schema(RESULT).parquet(f"{self.state_dir}/result")
+        """The final windows or visits, with the ``run`` that emitted each."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.state_dir}/result")
 
     def dropped_late(self) -> int:
         """Sightings dropped as late by all runs so far; a batch that had to run again counts once."""
@@ -113,19 +119,64 @@ class LiveJob:
 
 def start(
     spark: SparkSession, log_stream: DataFrame, owner: DataFrame, state_dir: str,
-    delay_ms: int = 0, window_ms: int = 1000, follow: bool = False,
+    delay_ms: int = 0, window_ms: int = 1000, follow: bool = False, state_partitions: int | None = None,
 ) -> LiveJob:
-    """Start the job on ``state_dir``, or resume it where it stopped.
+    """Count distinct devices per project and window: start on ``state_dir``, or resume where the job stopped.
 
     Works through what the log holds and returns, or with ``follow`` keeps
     running, with a checkpoint every 5 seconds, until ``stop``. Each start takes a
     new snapshot of ``owner``. One job at a time may use a folder.
+
+    Open windows are kept in ``state_partitions`` parts, by default one for each
+    core of the first start. The folder keeps the number for good; a later start
+    that asks for another one fails.
+    """
+
+    def windows(sightings: DataFrame) -> DataFrame:
+        return uv.windowed_distinct(sightings, "proid", window_ms=window_ms, delay_ms=delay_ms)
+
+    return _start(spark, log_stream, owner, state_dir, windows, RESULT, True, follow, state_partitions)
+
+
+def start_visits(
+    spark: SparkSession, log_stream: DataFrame, owner: DataFrame, state_dir: str,
+    gap_ms: int = VISIT_GAP_MS, delay_ms: int = 0, follow: bool = False, state_partitions: int | None = None,
+) -> LiveJob:
+    """Report each visit of a device to a project once it is over; otherwise like :func:`start`.
+
+    A visit is over when no sighting that is still accepted can belong to it:
+    ``gap_ms`` after its last one, by the log's own clock. Sightings whose ``mac``
+    names no device are left out.
     """
+
+    def visits(sightings: DataFrame) -> DataFrame:
+        return uv.finished_sessions(named_devices(sightings), ["proid", "mac"], gap_ms, delay_ms)
+
+    return _start(spark, log_stream, owner, state_dir, visits, VISIT, False, follow, state_partitions)
+
+
+def _state_partitions(spark: SparkSession, state_dir: str, wanted: int | None) -> int:
+    """The number of state partitions that the first start has fixed."""
+    folder = f"{state_dir}/state_partitions"
+    row = _stored(spark, folder, _PARTITIONS).first()
+    if row is None:
+        row = (wanted or spark.sparkContext.defaultParallelism,)
+        _store(spark, folder, row, _PARTITIONS)
+    if wanted not in (None, row[0]):
+        raise ValueError(f"{state_dir} keeps its state in {row[0]} partitions, not {wanted}; start on a new folder to change that")
+    return row[0]
+
+
+def _start(
+    spark: SparkSession, log_stream: DataFrame, owner: DataFrame, state_dir: str,
+    final_rows: Callable[[DataFrame], DataFrame], schema: T.StructType | str, with_lines: bool, follow: bool, state_partitions: int | None,
+) -> LiveJob:
+    partitions = _state_partitions(spark, state_dir, state_partitions)
     run = 1 + (_stored(spark, f"{state_dir}/starts", _STARTS).agg(F.max("run")).first()[0] or 0)
     _store(spark, f"{state_dir}/starts", (run,), _STARTS)
     snap = Snapshot(spark, owner, f"{state_dir}/owners/{run}")
     name = f"windows-{uuid.uuid4().hex[:12]}"
-    job = LiveJob(spark, state_dir, run, listener=LateDrops(spark, f"{state_dir}/late_drops", name))
+    job = LiveJob(spark, state_dir, run, schema, listener=LateDrops(spark, f"{state_dir}/late_drops", name))
 
     def checkpoint(of: str) -> str:
         return f"{state_dir}/checkpoints/{of}"
@@ -141,9 +192,8 @@ def start(
         return (writer.queryName(query_name) if query_name else writer).start(f"{state_dir}/{to}")
 
     def count(trigger: dict) -> StreamingQuery:
-        windows = uv.windowed_distinct(countable(sightings()), "proid", window_ms=window_ms, delay_ms=delay_ms)
-        with ingest.state_settings(spark, spark.sparkContext.defaultParallelism):
-            return append(windows.withColumn("run", F.lit(run)), "result", trigger, name)
+        with ingest.state_settings(spark, partitions):
+            return append(final_rows(countable(sightings())).withColumn("run", F.lit(run)), "result", trigger, name)
 
     def set_aside(trigger: dict) -> StreamingQuery:
         no_project = F.col("matched") & F.col("proid").isNull()
@@ -157,7 +207,7 @@ def start(
 
     spark.streams.addListener(job.listener)
     # Each step reads a table that the one before writes.
-    steps = ((parse,), (count, set_aside), (report,))
+    steps = ((parse,), (count, set_aside), *([(report,)] if with_lines else []))
     following = False
     try:
         for step in steps:
@@ -167,7 +217,7 @@ def start(
         job.listener.wait()
         job.queries = []
         if follow:
-            for stream in (parse, count, set_aside, report):
+            for stream in chain(*steps):
                 job.queries.append(stream(ingest.DEFAULT_TRIGGER))
             following = True
     finally:

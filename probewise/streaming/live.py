@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from probewise.functions.binding import probe_name
 from probewise.functions.render import key_count_line
 from probewise.operators import config
+from probewise.streaming.ingest import DEFAULT_TRIGGER, state_settings
+from probewise.streaming.uv import finished_sessions
 
 LIVE_WINDOW_MS = 2000
 LIVE_OFFSET_MS = 1000
 RELOAD_TRIGGER = {"processingTime": "2 seconds"}
+ALERT = "mmac string, last_seen bigint"
 
 
 def _stamped(sightings: DataFrame, window_ms: int, offset_ms: int) -> DataFrame:
@@ -132,3 +136,20 @@ def refreshing_lookup(load_config: Callable[[], DataFrame]) -> Callable[[DataFra
         return config.lookup_as_of(batch, intervals)
 
     return transform
+
+
+def silence_alerts(
+    sightings: DataFrame, table_path: str, checkpoint: str, limit_ms: int, delay_ms: int = 0,
+    trigger: dict | None = None, state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append ``mmac, last_seen`` to a table whenever a probe has been silent for ``limit_ms``.
+
+    The sightings of all probes are the clock, so a stopped log raises no alerts.
+    A probe's case and padding don't matter. A probe that reports again can fall
+    silent again; a restart on the same checkpoint repeats and loses no alert.
+    """
+    named = sightings.withColumn("mmac", probe_name(F.col("mmac"))).filter(F.col("mmac").isNotNull())
+    alerts = finished_sessions(named, ["mmac"], limit_ms, delay_ms).select("mmac", F.col("end_time").alias("last_seen"))
+    with state_settings(sightings.sparkSession, state_partitions or sightings.sparkSession.sparkContext.defaultParallelism):
+        writer = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start(table_path)

@@ -14,6 +14,8 @@ are counted per 1-second event-time window with zero tolerated disorder:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +56,33 @@ def windowed_distinct(
     )
 
 
+def finished_sessions(sightings: DataFrame, keys: Sequence[str], gap_ms: int, delay_ms: int = 0) -> DataFrame:
+    """``*keys, start_time, end_time, sightings`` from a stream, once a session is over (append mode).
+
+    A sighting up to ``gap_ms`` after the one before belongs to the same session.
+    A session is over when the watermark, the largest ``dtime`` less ``delay_ms``,
+    is more than ``gap_ms`` past its last sighting; a sighting as old as that on
+    arrival is late and dropped. State holds open sessions with the log positions
+    of their sightings, so that a record delivered again counts once. Times that
+    no timestamp can hold are left out, and event time is counted as in
+    :func:`windowed_distinct`.
+    """
+    timed = (
+        sightings.filter(fits_timestamp(F.col("dtime")))
+        .select(*keys, "seq", millis_to_timestamp(F.col("dtime") - FIRST_MS).alias("event_time"))
+        .withWatermark("event_time", f"{delay_ms} milliseconds")
+    )
+    # A session ends before its window does.
+    session = F.session_window("event_time", f"{gap_ms + 1} milliseconds").alias("session")
+    found = timed.groupBy(*keys, session).agg(F.collect_set("seq").alias("seqs"))
+    return found.select(
+        *keys,
+        (F.unix_millis(F.col("session.start")) + FIRST_MS).alias("start_time"),
+        (F.unix_millis(F.col("session.end")) + (FIRST_MS - gap_ms - 1)).alias("end_time"),
+        F.size("seqs").cast("long").alias("sightings"),
+    )
+
+
 def report_lines(
     counts: DataFrame, checkpoint: str, path: str | None = None, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -142,3 +142,19 @@ def test_mirror_resumes_from_a_stored_table(spark):
     # Everything is delivered again, the inserts of deleted rows included.
     for again in (log, log.filter(F.col("seq") == 12)):
         assert bag(mirror.current_rows(mirror.apply_log(again, resumed)).collect()) == whole
+
+
+def test_changes_that_were_never_captured(spark):
+    def row(dataid, mac):
+        return sighting(dataid, "p", mac, 1000)
+
+    records = [
+        (1, record(row(1, "a"))), (2, record(row(1, "b"), "u", row(1, "a"))),  # fits
+        (3, record(row(1, "d"), "u", row(1, "c"))),  # b became c unseen
+        (4, record(None, "d", row(1, "d"))), (5, record(row(1, "e"), "u", row(1, "d"))),  # deleted, then there again
+        (6, record(row(2, "a") | {"DTIME": None}, "r")), (7, record(row(2, "b"), "r")), (8, record(None, "d", row(2, "a"))),
+        (9, record(row(3, "a"), "u", row(3, "x"))), (10, "{bad"), (11, record(row(3, "b"), "c")), (12, record(row(3, "c") | {"mac": "c"}, "c")),
+    ]
+    log = change_log(spark, [(seq, DETAIL_TOPIC, value) for seq, value in records])
+    found = audit.lost_changes(log.unionByName(log)).collect()
+    assert sorted(map(tuple, found)) == [(3, "1", 2), (5, "1", 4), (8, "2", 7), (11, "3", 9)]

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from decimal import Decimal
+from itertools import combinations, groupby
 
-from probewise.operators import devices
+from probewise.operators import devices, probes
 from tests.helpers import bag
 
 SEEN = "proid string, mac string, dtime long"
@@ -52,3 +55,66 @@ def test_owners_are_suggested_by_shared_seconds(spark):
     frame = spark.createDataFrame(rows, "mmac string, mac string, dtime long, proid string, matched boolean")
     got = devices.owner_suggestions(frame.unionByName(frame)).collect()
     assert bag(got) == bag([("new", "A", 1, 2), ("alone", None, 0, 1), ("silent", None, 0, 0)])
+
+
+def test_peaks_carry_over_midnight_and_blocks(spark):
+    rnd, day = random.Random(6), devices.DAY_MS
+    midnight = 16 * 3_600_000  # UTC+8
+    visits = []
+    for i in range(200):
+        start = midnight + rnd.randrange(-90_000, 90_000) + rnd.choice([0, day])
+        visits.append((rnd.choice("AB"), f"d{i}", start, start + rnd.choice([0, 700, 60_000, 2 * day]), 1))
+    expected = []
+    for project in "AB":
+        own = [v for v in visits if v[0] == project]
+        for begin in range(midnight - day, midnight + 5 * day, day):
+            here = [(max(a, begin), b) for _, _, a, b, _ in own if a < begin + day and b >= begin]
+            if here:
+                n, less = max((sum(a <= t <= b for a, b in here), -t) for t, _ in here)
+                expected.append((project, n, -less, begin, begin + day))
+    frame = spark.createDataFrame(visits, "proid string, mac string, start_time long, end_time long, sightings long")
+    assert bag(devices.peak_occupancy(devices.presence_changes(frame)).collect()) == bag(expected)
+
+
+def test_routes_match_all_subsequences(spark):
+    rnd = random.Random(9)
+    visits = [(rnd.choice("ABCD"), f"d{rnd.randrange(60)}", rnd.randrange(0, devices.DAY_MS), 0, 1) for _ in range(500)]
+    frame = spark.createDataFrame(visits, "proid string, mac string, start_time long, end_time long, sightings long")
+    stops = {}
+    for project, mac, start, *_ in sorted(visits, key=lambda v: (v[2], v[0])):
+        stops.setdefault((mac, (start - devices.DAY_OFFSET_MS) // devices.DAY_MS), []).append(project)
+    sequences = [[p for p, _ in groupby(s)] for s in stops.values()]
+    follows = Counter(r for s in sequences for r in {c for n in range(2, len(s) + 1) for c in combinations(s, n)})
+    routes = devices.daily_routes(frame)
+    assert routes.count() == len(sequences)
+    got = {tuple(r.route): r.sequences for r in devices.frequent_routes(routes, Decimal("0.05")).collect()}
+    assert got == {r: n for r, n in follows.items() if n >= 0.05 * len(sequences)}
+    assert any(len(r) > 2 for r in got)
+
+
+def test_handovers_match_a_sequential_scan(spark):
+    rnd, limit = random.Random(3), 50
+    rows = [(rnd.choice(["P", "p ", "q", "r", None, " "]), rnd.choice(["x", "y", "", None]), rnd.randrange(-5000, 5000)) for _ in range(900)]
+    steps = Counter()
+    for device in "xy":
+        seen = {}
+        for probe, mac, t in rows:
+            if mac == device and probe and probe.strip():
+                seen.setdefault(t, set()).add(probe.strip().lower())
+        times = sorted(seen)
+        for a, b in zip(times, times[1:], strict=False):
+            if b - a <= limit:
+                steps.update((x, y, device) for x in seen[a] for y in seen[b] if x != y)
+    pairs = {key[:2] for key in steps}
+    expected = [(*p, sum(steps[*p, d] for d in "xy"), sum((*p, d) in steps for d in "xy")) for p in pairs]
+    frame = spark.createDataFrame(rows + [("p", "z", 2**63 - 1), ("q", "z", -(2**63))], "mmac string, mac string, dtime long")
+    assert bag(probes.handovers(frame, limit).collect()) == bag(expected)
+
+
+def test_a_lasting_change_of_volume_is_found(spark):
+    hour = probes.HOUR_MS
+    moved = [("Moved ", h * hour + i) for h in range(40) for i in range(30 if h < 25 else 3)]
+    steady = [("steady", h * hour + i) for h in range(40) for i in range(5 + h % 2)]
+    ended = [("ended", h * hour) for h in range(10) for _ in range(9)]
+    counts = probes.hourly_counts(spark.createDataFrame(moved + steady + ended, "mmac string, dtime long"))
+    assert bag(probes.volume_shifts(counts).collect()) == bag([("moved", 25 * hour, 30.0, 3.0), ("ended", 10 * hour, 9.0, 0.0)])

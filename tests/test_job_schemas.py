@@ -52,6 +52,14 @@ SCHEMAS = {
     devices.new_and_returning_devices: "proid:string,new_devices:bigint,returning_devices:bigint,start_time:bigint,end_time:bigint",
     devices.project_overlap: "proid_a:string,proid_b:string,shared_devices:bigint,devices_a:bigint,devices_b:bigint",
     devices.owner_suggestions: "mmac:string,proid:string,shared:bigint,presences:bigint",
+    devices.peak_occupancy: "proid:string,peak:bigint,peak_time:bigint,start_time:bigint,end_time:bigint",
+    devices.frequent_routes: "route:array<string>,sequences:bigint",
+    devices.probe_handover: "from_mmac:string,to_mmac:string,handovers:bigint,devices:bigint",
+    devices.probe_volume_shifts: "mmac:string,shift_time:bigint,mean_before:double,mean_after:double",
+    uv.recount_changed_windows: "proid:string,old_total:bigint,total:bigint,start_time:bigint,end_time:bigint",
+    changes.lost_changes: "seq:bigint,dataid:string,previous_seq:bigint",
+    streams.live_visits: "proid:string,mac:string,start_time:bigint,end_time:bigint,sightings:bigint",
+    streams.silent_probe_alerts: "mmac:string,last_seen:bigint",
     history.source_time_utc: "dataid:bigint,create_time_ms:bigint",
     history.uv_backfill_from_dump: UV,
     history.uv_dump_and_log: UV,
