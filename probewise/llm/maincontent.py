@@ -4,6 +4,8 @@ A page becomes a row of text blocks. A classifier gives each block a cost for
 calling it content and one for calling it boilerplate; neighbours and blocks
 of one parent element cost extra if they are called differently. The cheapest
 labelling of the whole page is a minimum cut, found by maximum flow.
+
+Headers go, but the headings in an article's own header are its headline and stay.
 """
 
 from __future__ import annotations
@@ -39,10 +41,15 @@ BOILERPLATE_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
-
-# Log-odds of being content: what the nearest telling element says, and what
-# the text itself does. Elements outweigh any text and any neighbourhood.
-ELEMENT_ODDS = 12.0
+# What others have written stays boilerplate, whatever elements it is made of.
+READER_NAMES = frozenset("comment comments disqus replies reply".split())
+# A name after one of these says what a page has or lacks, not what an element is.
+_QUALIFIERS = frozenset("has hide no not show with without".split())
+
+# Log-odds of being content: what the nearest telling element says, and what the text itself does.
+ELEMENT_ODDS = 6.0
+# Where no element says content, one that holds more of the text than this is a wrapper, and its name says nothing.
+WRAPPER_SHARE = 0.8
 BASE_ODDS = -0.6
 WORD_ODDS = 0.08
 MOST_WORDS = 40
@@ -55,7 +62,7 @@ NEIGHBOUR_COST = 0.5
 SIBLING_COST = 0.7
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+[^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NAME_WORDS = re.compile(r"[a-z]+")
 _SENTENCE = re.compile(r"[.!?…](?:\s|$)")
 
@@ -69,12 +76,26 @@ class Block:
     heading: bool
 
 
+@dataclass
+class _Teller:
+    """What an element says about the text inside, and what one around it says."""
+
+    said: int
+    final: bool  # no element inside says otherwise
+    around: _Teller | None
+    order: int  # how many say something around it
+    size: int = 0  # characters of text inside
+    headline: bool = False  # the header of an article, whose headings belong to it
+
+
 @dataclass
 class _Element:
     name: str
     number: int
-    said: int
+    teller: _Teller | None
     silent: bool
+    block: int  # depth of the nearest element that is not inline, itself included
+    parent: int  # number of the element around that one
 
 
 @dataclass
@@ -82,7 +103,9 @@ class _Page:
     """Collects blocks while tags go by."""
 
     blocks: list[Block] = field(default_factory=list)
-    open: list[_Element] = field(default_factory=lambda: [_Element("", 0, 0, False)])
+    tellers: list[_Teller | None] = field(default_factory=list)
+    open: list[_Element] = field(default_factory=lambda: [_Element("", 0, None, False, 0, 0)])
+    depths: dict[str, list[int]] = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     links: int = 0
@@ -98,10 +121,13 @@ class _Page:
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split()) if self.parts else ""
         if text:
-            at = next(e for e in reversed(self.open) if e.name not in INLINE)
-            heading = len(at.name) == 2 and at.name[0] == "h" and at.name[1].isdigit()
-            parent = self.open[self.open.index(at) - 1] if len(self.open) > 1 and at.number else at
-            self.blocks.append(Block(text, min(self.linked, len(text)), parent.number, self.open[-1].said, heading))
+            own = self.open[-1]
+            name, teller = self.open[own.block].name, own.teller
+            heading = len(name) == 2 and name[0] == "h" and name[1].isdigit()
+            self.blocks.append(Block(text, min(self.linked, len(text)), own.parent, 0, heading))
+            self.tellers.append(teller)
+            if teller:
+                teller.size += len(text)
         self.parts, self.linked = [], 0
 
     def start(self, name: str, attributes: str) -> None:
@@ -113,33 +139,71 @@ class _Page:
             return
         if name in SELF_CLOSING and any(e.name == name for e in self.open[-4:]):
             self.end(name)
-        above = self.open[-1]
+        above, depth = self.open[-1], len(self.open)
         self.count += 1
         self.links += name == "a"
-        self.open.append(_Element(name, self.count, _said(name, attributes) or above.said, above.silent or name in SILENT))
+        self.depths.setdefault(name, []).append(depth)
+        block, parent = (above.block, above.parent) if name in INLINE else (depth, self.open[above.block].number)
+        self.open.append(_Element(name, self.count, _teller(name, attributes, above.teller), above.silent or name in SILENT, block, parent))
 
     def end(self, name: str) -> None:
         if name not in INLINE:
             self.end_block()
-        depth = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].name == name), None)
+        depths = self.depths.get(name)
         # An inline end tag never closes a block element around it.
-        if depth is None or name in INLINE and any(e.name not in INLINE for e in self.open[depth:]):
+        if not depths or name in INLINE and self.open[-1].block > depths[-1]:
             return
-        self.links -= sum(e.name == "a" for e in self.open[depth:])
-        del self.open[depth:]
-
-
-def _said(name: str, attributes: str) -> int:
-    """What an element says about its text."""
-    if name in BOILERPLATE_ELEMENTS:
-        return -1
-    words = set()
+        for e in reversed(self.open[depths[-1] :]):
+            self.links -= e.name == "a"
+            self.depths[e.name].pop()
+            self.open.pop()
+
+    def finish(self) -> list[Block]:
+        """The blocks, with what the nearest element that is no wrapper says about each."""
+        self.end_block()
+        told = any(t and t.said > 0 for t in self.tellers)
+        most = WRAPPER_SHARE * sum(len(b.text) for b in self.blocks)
+        chains: dict[int, _Teller] = {id(t): t for t in self.tellers if t}
+        for t in list(chains.values()):
+            while (t := t.around) and id(t) not in chains:
+                chains[id(t)] = t
+        # Elements inside come later, so sizes add up from the inside out.
+        for t in sorted(chains.values(), key=lambda t: -t.order):
+            if t.around:
+                t.around.size += t.size
+        for t in sorted(chains.values(), key=lambda t: t.order):
+            if t.said < 0 and not told and not t.final and t.size > most:
+                t.said, t.final = (t.around.said, t.around.final) if t.around else (0, False)
+            elif t.around and t.around.final:
+                t.said, t.final = t.around.said, True
+        for b, t in zip(self.blocks, self.tellers, strict=True):
+            b.said = t.said if t else 0
+        return self.blocks
+
+
+def _teller(name: str, attributes: str, around: _Teller | None) -> _Teller | None:
+    """What an element says about its text; where it says nothing, what is said around it."""
+    said, final = -1 if name in BOILERPLATE_ELEMENTS else int(name in CONTENT_ELEMENTS), False
     if attributes and name not in ("html", "body"):
-        for m in _NAMED.finditer(attributes):
-            words.update(_NAME_WORDS.findall((m[1] or m[2] or m[3] or "").lower()))
-    if words & BOILERPLATE_NAMES:
-        return -1
-    return 1 if name in CONTENT_ELEMENTS or words & CONTENT_NAMES else 0
+        bad = good = False
+        for m in _ATTRIBUTE.finditer(attributes):
+            if m[1].lower() not in ("class", "id", "role"):
+                continue
+            for own in (m[2] or m[3] or m[4] or "").lower().split():
+                words = _NAME_WORDS.findall(own)
+                if words and words[0] not in _QUALIFIERS:
+                    bad |= not BOILERPLATE_NAMES.isdisjoint(words)
+                    good |= not CONTENT_NAMES.isdisjoint(words)
+                    final |= not READER_NAMES.isdisjoint(words)
+        if final or bad and not good:
+            said = -1
+        elif good and not bad:
+            said = said or 1
+    if name in ("h1", "h2") and around and around.headline:
+        said = 1
+    if not said:
+        return around
+    return _Teller(said, final, around, (around.order if around else 0) + 1, headline=name == "header" and around is not None and around.said > 0)
 
 
 def blocks(page: str) -> list[Block]:
@@ -163,8 +227,7 @@ def blocks(page: str) -> list[Block]:
             close = re.compile(f"</{name}", re.I).search(page, at)
             at = close.start() if close else size
     found.text(page[at:])
-    found.end_block()
-    return found.blocks
+    return found.finish()
 
 
 def content_odds(block: Block) -> float:

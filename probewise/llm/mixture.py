@@ -58,6 +58,14 @@ def mix(
     texts have no words; a null source is a source.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    return _mixed(spark, own, folder, weights, share, max_epochs, seed).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _mixed(
+    spark: SparkSession, own: DataFrame, folder: str, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
+    max_epochs: int = MAX_EPOCHS, seed: int = SEED,
+) -> DataFrame:
+    """``own`` (``doc_id, source, size`` and more) with ``source_size``, ``target`` and ``taken``."""
     order = F.xxhash64(F.lit(seed), "doc_id")
     sizes = freeze(spark, own.withColumns({"order": order, "slot": F.pmod(order, F.lit(SLOTS)).cast("int")}), f"{folder}/sizes")
     slots = sizes.groupBy("source", "slot").agg(F.sum("size").alias("size"))
@@ -73,20 +81,27 @@ def mix(
     start = F.col("slot_start") + F.coalesce(F.sum("size").over(within), F.lit(0))
     once_more = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long") - start
     taken = F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least("size", once_more))
-    return joined.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return joined.select(*own.columns, "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def repeat_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, with its own columns.
 
     A part of a document is its first words with the white space before them;
-    ``n_chars`` follows where there is such a column. Documents without words are taken once.
+    ``n_chars`` follows where there is such a column. Documents without words are
+    taken once. Rows that are equal in every column are one document, taken as
+    often as all of them together; rows that only share an id are not.
     """
-    taken = mix(spark, docs, folder).select(F.col("doc_id").alias("of"), "size", "taken").dropDuplicates(["of"])
-    row = docs.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id").eqNullSafe(F.col("of")))
-    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(F.lit(1)).cast("int")
-    rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(F.lit(0)).cast("int")
+    known = docs.select("doc_id", "source", F.struct("*").alias("row"), F.xxhash64(*docs.columns).alias("digest"))
+    own = known.select("doc_id", "source", word_count(F.col("row.text")).alias("size"), "digest")
+    taken = _mixed(spark, own, folder).groupBy(F.col("doc_id").alias("of"), F.col("digest").alias("its")).agg(
+        F.first("size").alias("size"), F.sum("taken").alias("taken"), F.count(F.lit(1)).alias("rows")
+    )
+    once = known.dropDuplicates(["doc_id", "digest"])
+    row = once.join(taken, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("its")))
     text = F.col("row.text")
+    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(F.col("rows")).cast("int")
+    rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(F.lit(0)).cast("int")
     words = F.split(text, f"(?<=[^{SPACE_CLASS}])(?=[{SPACE_CLASS}])")
     part = F.when(rest > 0, F.array(F.array_join(F.slice(words, 1, rest), ""))).otherwise(F.array().cast("array<string>"))
     each = row.select("row", F.explode(F.concat(F.array_repeat(text, whole), part)).alias("text"))

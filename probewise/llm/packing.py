@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Split pattern of the vocabulary, as published with it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The regular expression engine behind the tokenizer overflows on longer runs of white space.
-_ENCODED_AT_ONCE = 50_000
+# The regular expression engine behind the tokenizer overflows on far longer runs
+# of white space. Texts are cut inside such runs, and nowhere else.
+_LONG_BLANK = re.compile(r"\s{50000}")
 _REMEMBERED_WORDS = 600_000
 
 
@@ -74,7 +77,8 @@ class Encoder(dict):
         return ids
 
     def _plain(self, text: str) -> bytes:
-        parts = (text[i : i + _ENCODED_AT_ONCE] for i in range(0, len(text), _ENCODED_AT_ONCE))
+        cuts = [m.end() for m in _LONG_BLANK.finditer(text)] if len(text) >= 50_000 else []
+        parts = (text[i:j] for i, j in pairwise([0, *cuts, len(text)]))
         return b"".join(np.array(self._encoding.encode_ordinary(p), self._type).tobytes() for p in parts)
 
     def encode(self, text: str) -> np.ndarray:

@@ -19,7 +19,8 @@ from probewise.llm.text import SPACES, let, words
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8  # a power of two
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words, and the languages they belong to.
+LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the of and to in a is that it for was on are as with be by this from or "
     "de la le et les des un une que qui pour dans du au par sur est pas avec en "
@@ -53,21 +54,25 @@ STYLE_RULES = (
 
 
 def judge(
-    docs: DataFrame, text: str = "text", base: Sequence[Rule] = BASE_RULES, style: Sequence[Rule] = STYLE_RULES
+    docs: DataFrame, text: str = "text", lang: str = "lang", base: Sequence[Rule] = BASE_RULES, style: Sequence[Rule] = STYLE_RULES
 ) -> DataFrame:
     """``row`` (the input columns as a struct), every measure, ``base_failed`` and ``kept``.
 
     One row out per row in. A null text counts as empty; an empty text has
     measures of zero and fails the base rules. ``kept`` is false where a base
-    rule or a style rule fails. Input columns stay inside ``row``, so their
+    rule or a style rule fails. Stop words are asked of texts whose ``lang`` is one of
+    ``LANGUAGES``; of others, and without such a column, they are not, and the measure
+    is null. Input columns stay inside ``row``, so their
     names cannot clash with those of the measures.
     """
     source = F.coalesce(F.col(text), F.lit(""))
     # The arrays are columns of their own: each measure below reads them, none computes them again.
     cut = docs.select(F.struct("*").alias("row"), source.alias("text"), words(source).alias("words"), _lines(source).alias("lines"))
     w = F.col("words")
+    known = F.col(f"row.{lang}").isin(*LANGUAGES) if lang in docs.columns else F.lit(False)
     counted = cut.select(
         "row",
+        known.alias("known"),
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -84,7 +89,7 @@ def judge(
         "symbols_per_word": _ratio(F.col("n_symbols"), "n_words"),
         "shouts_per_word": _ratio(F.col("n_shouts"), "n_words"),
         "stutters_per_word": _ratio(F.col("n_stutters"), "n_words"),
-        "stop_words_per_word": _ratio(F.col("n_stop_words"), "n_words"),
+        "stop_words_per_word": F.when(F.col("known"), _ratio(F.col("n_stop_words"), "n_words")),
         "repeated_lines_per_line": _ratio(F.col("n_dup_lines"), "n_lines"),
     }
     measured = counted.select("*", *(c.alias(name) for name, c in ratios.items()))
@@ -104,7 +109,8 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
 def _meets(rules: Sequence[Rule]) -> Column:
     tests = [F.col(r.measure) >= r.least for r in rules if r.least is not None]
     tests += [F.col(r.measure) <= r.most for r in rules if r.most is not None]
-    return reduce(Column.__and__, tests, F.lit(True))
+    # A measure that does not apply is null and breaks no rule.
+    return reduce(Column.__and__, (F.coalesce(t, F.lit(True)) for t in tests), F.lit(True))
 
 
 def _ratio(part: Column, whole: str) -> Column:

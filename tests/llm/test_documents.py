@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from probewise.llm import decontamination, mixture, packing, passages, quality, simhash
 from probewise.llm.components import components
+from probewise.session import run_folder
 
 SCHEMA = "doc_id long, text string, source string, words int, part string"
 VOCABULARY = [f"w{i}" for i in range(300)]
@@ -292,3 +293,31 @@ def test_words_are_encoded_as_in_one_go():
         if len(text) < 50_000:
             assert encoder.encode(text).tolist() == encoder._encoding.encode_ordinary(text)
         assert encoder.decode(encoder.encode(text)) == text
+
+
+@pytest.mark.parametrize("text", ["ab  cd " * 9000 + "tail", "x" * 60_000 + " y", "word\n\n" * 12_000, "one two " * 8000 + " " * 49_000 + "end"])
+def test_long_texts_are_encoded_as_in_one_go(text):
+    encoder = packing.encoder(packing.Vocabulary.read())
+    assert encoder.encode(text).tolist() == encoder._encoding.encode_ordinary(text)
+
+
+def test_rows_without_an_id_are_mixed_by_their_own_size(spark, none):
+    texts = [f"{'w ' * n}end" for n in (3, 40, 7, 500)]
+    table = [(doc, t, "a", 0, "x") for doc in (None, 1) for t in texts] + [(2, None, "a", 0, "x")] * 2 + [(3, texts[0], "a", 0, "x")] * 3
+    frame = spark.createDataFrame(table, SCHEMA)
+    mixed = mixture.repeat_documents(spark, frame, run_folder(spark, "test"))
+    assert mixed.columns == frame.columns
+    found = mixed.collect()
+    size = sum(len(cut(r[1])) for r in table)
+    # A single source takes its share of all words, whole documents and one part.
+    assert sum(len(cut(r.text)) for r in found) == round(mixture.SHARE * size)
+    assert sum(r.text is None for r in found) == 2
+    assert mixture.repeat_documents(spark, none, run_folder(spark, "test")).count() == 0
+
+
+def test_stop_words_are_asked_of_known_languages_only(spark):
+    russian = "Старый дом стоял у самой реки, и каждое утро над водой поднимался лёгкий туман, который долго не таял под тёплым летним солнцем."
+    strange = "zoq wex yub nim kal dov pir tus han gok rel bin fam cun dop wis jor lek sut vam zel qin"
+    frame = spark.createDataFrame([(1, russian, "ru"), (2, russian, None), (3, strange, "en")], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality.keep_good(frame).collect()) == [1, 2]
+    assert quality.keep_good(frame.drop("lang")).count() == 3

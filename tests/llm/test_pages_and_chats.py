@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import time
 
 import pytest
 
@@ -95,6 +96,30 @@ def test_broken_pages(page):
     assert isinstance(maincontent.main_text(page), str)
 
 
+STORY = "This is a sentence of the story that goes on for quite a while, as stories do."
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f'<div data-id="share" title="id=ad"><p>{STORY}</p><p>{STORY}</p></div>', f"{STORY}\n{STORY}"),
+        (f'<div class="main no-sidebar"><p>{STORY}</p></div><nav><a href=a>Home</a></nav>', STORY),
+        (f"<form><nav><a href=a>Home</a></nav><div><p>{STORY}</p><p>{STORY}</p></div></form>", f"{STORY}\n{STORY}"),
+        (f'<article><p>{STORY}</p></article><section id="comments"><article><p>{STORY} Not so!</p></article></section>', STORY),
+        (f"<header>Our site</header><article><header><h1>Title</h1><p>By A. Writer</p></header><p>{STORY}</p></article>", f"Title\n{STORY}"),
+        (f'<div class="ad">{STORY}</div><article><p>Ok.</p></article>', "Ok."),
+    ],
+)
+def test_names_are_read_with_care(page, expected):
+    assert maincontent.main_text(page) == expected
+
+
+def test_deep_pages_take_no_longer_than_long_ones():
+    begin = time.perf_counter()
+    assert maincontent.main_text("<div><span>" * 80_000 + STORY + "</b></span>" * 1000) == STORY
+    assert time.perf_counter() - begin < 20
+
+
 def test_labels_cost_least():
     rng = random.Random(7)
     for _ in range(200):
