@@ -1,9 +1,10 @@
-"""Passages that repeat across documents, by relative Lempel-Ziv parsing.
+"""Passages that repeat across documents, found by an index of word windows.
 
-Every document is parsed greedily into factors: passages of at least ``WINDOW``
-words that an earlier document (one with a smaller id) holds, with the words in
-between. The reference is the whole corpus. It is indexed by a hash of each
-window of ``WINDOW`` words, under which the earliest document is looked up:
+Every document is split into factors, passages of at least ``WINDOW`` words that
+earlier documents (those with smaller ids) hold, and the words in between, as a
+relative Lempel-Ziv parse would. Unlike such a parse, none looks for the longest
+match: a factor is a run of windows whose earliest document is the same. The
+whole corpus is indexed by a hash of each window of ``WINDOW`` words:
 
 1. Documents are read in blocks. A block finds what repeats inside it by
    itself and sends each of its windows once, so a passage that a third of the
@@ -90,7 +91,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def answer(table: pa.Table) -> pa.Table:
         return _answers(table, parts)
 
-    part = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(parts)).cast("int").alias("part")
+    part = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(parts)).cast("int").alias("part")
     sent = own.filter("doc_id IS NOT NULL").mapInArrow(look_up, BLOCK_ROW)
     answers = sent.groupBy("kind", "part").applyInArrow(answer, BLOCK_ROW)
     result = "doc_id long, n_words long, passages array<struct<start: int, length: int, source: long>>, kept binary"

@@ -9,6 +9,7 @@ one of its tokens, so a URL only meets rules that share a token with it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,10 @@ BAD = "="  # no URL token holds this character
 MIN_CONFIDENCE = 0.6
 # A combination seen in fewer bad URLs tells nothing, however many are labelled.
 MIN_URLS = 20
+# A combination of several tokens must also be in this share of the bad URLs. Tokens
+# that many URLs share have a combination for each of their subsets, so without a
+# share mining would grow with the labels far faster than they do.
+MIN_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,7 @@ def url_tokens(url: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(F.coalesce(url, F.lit(""))), r"[^\p{L}\p{N}]+")), lambda t: t != "")
 
 
-def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE, min_share: float = MIN_SHARE) -> DataFrame:
     """``tokens, confidence, support``: token combinations that mark bad URLs.
 
     ``labelled`` has ``id, url, bad``. Tokens that occur in exactly the same
@@ -65,20 +70,23 @@ def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: fl
     tokens. Each entry of ``tokens`` lists all that it stands for: any of them fits.
     A combination that contains another rule's adds nothing and is left out, so
     tokens that make a rule alone, like the host of a bad site, are not combined.
+    A single token needs ``min_urls`` bad URLs, a combination ``min_share`` of all
+    bad URLs as well. ``labelled`` is read several times and should be stored.
     """
     each = labelled.select("id", "bad", F.explode(url_tokens(F.col("url"))).alias("token"))
-    urls = labelled.count()
+    urls, bad = labelled.agg(F.count(F.lit(1)), F.count_if("bad")).first()
+    least = max(min_urls, math.ceil(min_share * bad))
     seen = F.xxhash64("id")
     tokens = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(seen).alias("x"), F.sum(F.shiftright(seen, 24)).alias("s"), F.count_if("bad").alias("n_bad"))
     frequent = tokens.filter(F.col("n_bad") >= min_urls).groupBy("n", "x", "s", "n_bad").agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("same"))
     confidence = F.col("n_bad") / F.col("n")
     alone = frequent.filter(confidence >= min_confidence).select(F.array("token").alias("tokens"), confidence.alias("confidence"), (F.col("n_bad") / max(urls, 1)).alias("support"))
     marked = labelled.filter("bad").select("id", F.lit(BAD).alias("token"))
-    items = each.join(frequent.filter(confidence < min_confidence), "token", "left_semi").select("id", "token").unionByName(marked)
+    items = each.join(frequent.filter((confidence < min_confidence) & (F.col("n_bad") >= least)), "token", "left_semi").select("id", "token").unionByName(marked)
     baskets = items.groupBy("id").agg(F.collect_set("token").alias("items"))
     size = max(baskets.count(), 1)
     # Half a URL less, as the share is rounded up to whole URLs again.
-    share = min(1.0, (min_urls - 0.5) / size)
+    share = min(1.0, (least - 0.5) / size)
     found = FPGrowth(minSupport=share, minConfidence=min_confidence).fit(baskets).associationRules
     rules = found.filter(F.col("consequent")[0] == BAD).select(F.sort_array("antecedent").alias("tokens"), "confidence", (F.col("support") * size / max(urls, 1)).alias("support"))
     rules = rules.unionByName(alone)
@@ -98,11 +106,12 @@ def judge_urls(
 
     ``labels`` has ``id, bad`` for some pages. ``rule`` is the fixed rule that
     decides, null if none fits; ``mined`` is then whether a mined rule blocks.
-    Without labels, everything that no fixed rule blocks is allowed.
+    Without labels, everything that no fixed rule blocks is allowed. No mined rule
+    blocks a page without an id.
     """
     own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
     labelled = own.join(labels.groupBy(F.col("id").alias("page_id")).agg(F.bool_or("bad").alias("bad")), "page_id").select(F.col("page_id").alias("id"), "url", "bad")
-    mined = freeze(spark, mine_rules(labelled), f"{folder}/mined")
+    mined = freeze(spark, mine_rules(freeze(spark, labelled, f"{folder}/labelled")), f"{folder}/mined")
     index = mined.select(F.explode(F.element_at("tokens", -1)).alias("token"), F.col("tokens").alias("all"))
     rows, _ = measure(index.select("token"))
     keyed = own.select("page_id", url_tokens(F.col("url")).alias("tokens")).select("page_id", "tokens", F.explode("tokens").alias("token"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import random
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from probewise.llm import chat, maincontent, urls, warc
 
@@ -50,6 +52,34 @@ def test_rare_bad_hosts_block_among_many_urls(spark):
     assert [(r.tokens, r.confidence) for r in found] == [([["spam"]], 1.0)]
 
 
+def test_mined_rules_match_all_combinations(spark):
+    rng = random.Random(4)
+    table = []
+    for i in range(600):
+        tokens = [t for t in "abcde" if rng.random() < 0.5]
+        table.append((i, "/".join(tokens), {"a", "b"} <= set(tokens) and rng.random() < 0.9 or rng.random() < 0.2))
+    own = [(frozenset(u.split("/")) - {""}, bad) for _, u, bad in table]
+    least = max(20, math.ceil(0.05 * sum(bad for _, bad in own)))
+    found = {}
+    for n in range(1, 6):
+        for combination in map(frozenset, itertools.combinations("abcde", n)):
+            seen = [bad for tokens, bad in own if combination <= tokens]
+            if sum(seen) >= (least if n > 1 else 20) and sum(seen) >= 0.6 * len(seen) and not any(f < combination for f in found):
+                found[combination] = sum(seen) / len(seen)
+    mined = urls.mine_rules(spark.createDataFrame(table, "id long, url string, bad boolean"), min_share=0.05).collect()
+    assert {frozenset(t for (t,) in r.tokens): r.confidence for r in mined} == pytest.approx(found)
+    assert frozenset("ab") in found
+
+
+def test_shared_tokens_do_not_hold_up_mining(spark):
+    """Of 15 tokens that all URLs share, each URL lacks one or two."""
+    shared = F.filter(F.transform(F.sequence(F.lit(0), F.lit(14)), lambda i: F.when((F.col("id") % 17 != i) & (F.col("id") % 19 != i), F.concat(F.lit("t"), i))), lambda t: t.isNotNull())
+    frame = spark.range(100_000).select("id", F.array_join(shared, "/").alias("url"), (F.col("id") % 10 == 0).alias("bad"))
+    begin = time.perf_counter()
+    assert urls.mine_rules(frame).count() == 0
+    assert time.perf_counter() - begin < 60
+
+
 def test_no_labels_allow(spark, scratch):
     frame = spark.createDataFrame([(1, "http://c.org/")], "page_id long, url string")
     none = spark.createDataFrame([], "id long, bad boolean")
