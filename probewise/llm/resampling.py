@@ -101,7 +101,9 @@ def features(spark: SparkSession, texts: DataFrame, folder: str, doc_id: str | N
     doc = F.col(doc_id).cast("long") if doc_id else F.lit(None).cast("long")
     own = texts.select(doc.alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     cut_up = own.mapInArrow(cut, "doc_id long, pieces array<binary>").withColumn("row", F.monotonically_increasing_id())
-    documents = freeze(spark, cut_up, f"{folder}/documents")
+    # The only table that holds all texts.
+    cut_up.write.mode("errorifexists").option("compression", "zstd").parquet(f"{folder}/documents")
+    documents = spark.read.parquet(f"{folder}/documents")
     distinct = documents.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("times"))
     keyed = distinct.select("piece", _key("piece").alias("key"), "times")
     found = keyed.mapInArrow(hashed, "key struct<a: long, b: int>, times long, own array<int>")
