@@ -92,13 +92,13 @@ def repeat_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     taken once. Rows that are equal in every column are one document, taken as
     often as all of them together; rows that only share an id are not.
     """
-    known = docs.select("doc_id", "source", F.struct("*").alias("row"), F.xxhash64(*docs.columns).alias("digest"))
-    own = known.select("doc_id", "source", word_count(F.col("row.text")).alias("size"), "digest")
-    taken = _mixed(spark, own, folder).groupBy(F.col("doc_id").alias("of"), F.col("digest").alias("its")).agg(
+    known = docs.select("doc_id", "source", F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("own_id"), F.xxhash64(*docs.columns).alias("digest"))
+    own = known.select("doc_id", "source", word_count(F.col("row.text")).alias("size"), "own_id", "digest")
+    taken = _mixed(spark, own, folder).groupBy("own_id", "digest").agg(
         F.first("size").alias("size"), F.sum("taken").alias("taken"), F.count(F.lit(1)).alias("rows")
     )
-    once = known.dropDuplicates(["doc_id", "digest"])
-    row = once.join(taken, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("its")))
+    # Neither is ever null, so the join finds the rows where the first step has put them.
+    row = known.select("own_id", "digest", "row").dropDuplicates(["own_id", "digest"]).join(taken, ["own_id", "digest"])
     text = F.col("row.text")
     whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(F.col("rows")).cast("int")
     rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(F.lit(0)).cast("int")
