@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from probewise.functions import binding
 from probewise.functions.timefmt import window_end, window_start
 from probewise.operators import changes
+from probewise.operators.devices import DAY_MS, DAY_OFFSET_MS
 
 # Columns in which a before-image must agree with the row as last seen.
 _COMPARED = ("dtime", "in_time", "mmac", "rid", "mac")
@@ -16,6 +17,10 @@ _COMPARED = ("dtime", "in_time", "mmac", "rid", "mac")
 # orders, so this bounds the rows any single task sorts.
 DEFAULT_BLOCK_POSITIONS = 1 << 20
 
+# Values that a lag sketch keeps at its top level. Up to this many lags are held
+# exactly; beyond, a percentile's rank is off by about 0.2 points at most.
+LAG_SKETCH_SIZE = 2000
+
 
 def redelivered_records(log: DataFrame) -> DataFrame:
     """``seq, copies`` for log positions delivered two or more times.
@@ -52,6 +57,31 @@ def arrival_lag_by_probe(sighting_rows: DataFrame) -> DataFrame:
     )
 
 
+def lag_sketches(sighting_rows: DataFrame, size: int = LAG_SKETCH_SIZE) -> DataFrame:
+    """``mmac, start_time, sketch``: the lags of each probe and day of arrival, to be stored and merged.
+
+    Log positions delivered again count once. Sightings without an insert time, or
+    with a lag beyond 64 bits, are left out.
+    """
+    lagged = sighting_rows.select("seq", "mmac", "in_time", F.try_subtract("in_time", "dtime").alias("lag")).filter("lag IS NOT NULL").distinct()
+    day = window_start(F.col("in_time"), DAY_MS, DAY_OFFSET_MS).alias("start_time")
+    return lagged.groupBy("mmac", day).agg(F.kll_sketch_agg_bigint("lag", size).alias("sketch"))
+
+
+def lag_percentiles(sketches: DataFrame) -> DataFrame:
+    """``mmac, sightings, median_lag_ms, p99_lag_ms`` over all days in ``sketches``, from :func:`lag_sketches`.
+
+    A percentile is the smallest lag that so large a share of the sightings does not exceed.
+    """
+    merged = sketches.groupBy("mmac").agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    return merged.select(
+        "mmac",
+        F.kll_sketch_get_n_bigint("sketch").alias("sightings"),
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.5)).alias("median_lag_ms"),
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.99)).alias("p99_lag_ms"),
+    )
+
+
 def mark_late(
     sighting_rows: DataFrame,
     window_ms: int = 1000,

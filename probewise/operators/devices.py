@@ -23,6 +23,9 @@ VISIT_GAP_MS = 300_000
 DAY_MS = 86_400_000
 # Days begin at midnight in the source's time zone, UTC+8.
 DAY_OFFSET_MS = -28_800_000
+# Sketches of device sets keep 2 to this power of hashes, so that smaller sets are
+# exact and others are off by about 0.8%.
+SET_SKETCH_LOG = 14
 
 
 def named_devices(sightings: DataFrame) -> DataFrame:
@@ -90,6 +93,39 @@ def project_overlap(sets: DataFrame) -> DataFrame:
     )
 
 
+def daily_device_sets(sightings: DataFrame, log_size: int = SET_SKETCH_LOG) -> DataFrame:
+    """``proid, start_time, sketch``: the devices of each project and day as a theta sketch, to be stored."""
+    day = window_start(F.col("dtime"), DAY_MS, DAY_OFFSET_MS).alias("start_time")
+    return named_devices(sightings).groupBy("proid", day).agg(F.theta_sketch_agg("mac", log_size).alias("sketch"))
+
+
+def merge_days(daily: DataFrame, first_ms: int | None = None, until_ms: int | None = None, log_size: int = SET_SKETCH_LOG) -> DataFrame:
+    """``proid, devices, sketch`` over the days that begin from ``first_ms`` on and before ``until_ms``."""
+    if first_ms is not None:
+        daily = daily.filter(F.col("start_time") >= first_ms)
+    if until_ms is not None:
+        daily = daily.filter(F.col("start_time") < until_ms)
+    merged = daily.groupBy("proid").agg(F.theta_union_agg("sketch", log_size).alias("sketch"))
+    return merged.select("proid", F.theta_sketch_estimate("sketch").alias("devices"), "sketch")
+
+
+def shared_with(merged: DataFrame, project: str | None = None) -> DataFrame:
+    """``proid, with_proid, shared_approx, devices_approx``: devices that each other project shares with one.
+
+    ``merged`` comes from :func:`merge_days` and is read twice. Without a
+    ``project`` it is the one with the most devices, of several the first by name.
+    One sketch goes to all tasks; its size has a bound. An unknown project gives no rows.
+    """
+    chosen = merged if project is None else merged.filter(F.col("proid") == project)
+    found = chosen.orderBy(F.desc("devices"), "proid").first()
+    name, sketch = (found.proid, found.sketch) if found else (None, None)
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch", F.lit(sketch).cast("binary")))
+    with_proid = F.lit(name).cast("string")
+    return merged.filter(F.col("proid") != with_proid).select(
+        "proid", with_proid.alias("with_proid"), shared.alias("shared_approx"), F.col("devices").alias("devices_approx")
+    )
+
+
 def owner_suggestions(enriched: DataFrame) -> DataFrame:
     """``mmac, proid, shared, presences``: for each probe without an owner the
     project whose probes see most of its devices in the same second.

@@ -133,6 +133,12 @@ def arrival_lag_by_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.arrival_lag_by_probe(changes.sighting_rows(files.read_change_log(spark, tables_dir)))
 
 
+def lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 99th percentile of the lag per probe, merged from stored daily sketches."""
+    sketches = audit.lag_sketches(changes.sighting_rows(files.read_change_log(spark, tables_dir)))
+    return audit.lag_percentiles(dimension.freeze(spark, sketches, f"{run_folder(spark, 'lag_percentiles')}/daily"))
+
+
 def late_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sightings a zero-delay event-time stream reading the log in order would drop."""
     rows = changes.sighting_rows(files.read_change_log(spark, tables_dir)).select("seq", "dtime")

@@ -38,6 +38,18 @@ def project_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.project_overlap(freeze(spark, sets, f"{run}/project_sets"))
 
 
+def project_overlap_approx(
+    spark: SparkSession, tables_dir: str, project: str | None = None, first_ms: int | None = None, until_ms: int | None = None
+) -> DataFrame:
+    """About how many devices each project shares with one (by default the busiest), over any days.
+
+    Daily sketches are written once; other projects and days need no sightings.
+    """
+    run = run_folder(spark, "project_overlap_approx")
+    daily = freeze(spark, devices.daily_device_sets(countable(_enriched(spark, tables_dir, run))), f"{run}/daily")
+    return devices.shared_with(freeze(spark, devices.merge_days(daily, first_ms, until_ms), f"{run}/merged"), project)
+
+
 def owner_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A likely project for each probe without an owner, to repair the owner table."""
     run = run_folder(spark, "owner_suggestions")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import random
 
@@ -158,3 +159,18 @@ def test_changes_that_were_never_captured(spark):
     log = change_log(spark, [(seq, DETAIL_TOPIC, value) for seq, value in records])
     found = audit.lost_changes(log.unionByName(log)).collect()
     assert sorted(map(tuple, found)) == [(3, "1", 2), (5, "1", 4), (8, "2", 7), (11, "3", 9)]
+
+
+def test_lag_percentiles(spark):
+    """Exact for few sightings, near in rank for many; repeated, timeless and overflowing rows do not count."""
+    rnd, day = random.Random(5), 86_400_000
+    rows = [(i, "a" if i < 31 else "b", t, t + int(rnd.expovariate(0.001))) for i in range(30_000) for t in [rnd.randrange(3 * day)]]
+    lags = {p: sorted(r[3] - r[2] for r in rows if r[1] == p) for p in "ab"}
+    odd = [rows[0], rows[0], (-1, "a", 5, None), (-2, "a", -(2**63), 2**63 - 1), (-3, None, 1, 4)]
+    frame = spark.createDataFrame(rows + odd, "seq long, mmac string, dtime long, in_time long")
+    got = {r.mmac: r for r in audit.lag_percentiles(audit.lag_sketches(frame)).collect()}
+    assert tuple(got[None])[1:] == (1, 3, 3)
+    assert tuple(got["a"])[1:] == (31, lags["a"][15], lags["a"][30])
+    assert got["b"].sightings == len(lags["b"])
+    for share, lag in ((0.5, got["b"].median_lag_ms), (0.99, got["b"].p99_lag_ms)):
+        assert abs(bisect.bisect(lags["b"], lag) / len(lags["b"]) - share) < 0.004

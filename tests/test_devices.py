@@ -118,3 +118,22 @@ def test_a_lasting_change_of_volume_is_found(spark):
     ended = [("ended", h * hour) for h in range(10) for _ in range(9)]
     counts = probes.hourly_counts(spark.createDataFrame(moved + steady + ended, "mmac string, dtime long"))
     assert bag(probes.volume_shifts(counts).collect()) == bag([("moved", 25 * hour, 30.0, 3.0), ("ended", 10 * hour, 9.0, 0.0)])
+
+
+def test_shared_devices_from_daily_sketches(spark):
+    """Three projects over three days: exact while sets are small, close to it when they are not."""
+    rnd, day = random.Random(8), devices.DAY_MS
+    seen = [(rnd.choice("AAB"), f"d{rnd.randrange(900)}", rnd.randrange(3 * day)) for _ in range(3000)] + [("C", None, 0), ("C", "", 0), ("C", "d1", 0)]
+    daily = devices.daily_device_sets(spark.createDataFrame(seen, SEEN)).cache()
+    first = devices.DAY_OFFSET_MS + day
+    for bounds in ((None, None), (first, first + day)):
+        sets = {p: {m for q, m, t in seen if q == p and m and (bounds[0] is None or bounds[0] <= t < bounds[1])} for p in "ABC"}
+        merged = devices.merge_days(daily, *bounds)
+        got = devices.shared_with(merged).collect()
+        assert bag(got) == bag([(p, "A", len(sets[p] & sets["A"]), len(sets[p])) for p in "BC" if sets[p]])
+    assert {(r.proid, r.with_proid) for r in devices.shared_with(devices.merge_days(daily), "C").collect()} == {("A", "C"), ("B", "C")}
+    assert devices.shared_with(devices.merge_days(daily), "nowhere").count() == 0
+    small = devices.merge_days(devices.daily_device_sets(spark.createDataFrame(seen, SEEN), 8), log_size=8)
+    sets = {p: {m for q, m, _ in seen if q == p and m} for p in "AB"}
+    (found,) = devices.shared_with(small).filter("proid = 'B'").collect()
+    assert abs(found.shared_approx - len(sets["A"] & sets["B"])) < 0.3 * len(sets["A"] | sets["B"])

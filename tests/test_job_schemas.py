@@ -50,6 +50,8 @@ SCHEMAS = {
     dimension.dimension_disagreement: "mac:string,owner_proid:string,config_proid:string",
     devices.device_visits: "proid:string,mac:string,start_time:bigint,end_time:bigint,sightings:bigint",
     devices.new_and_returning_devices: "proid:string,new_devices:bigint,returning_devices:bigint,start_time:bigint,end_time:bigint",
+    devices.project_overlap_approx: "proid:string,with_proid:string,shared_approx:bigint,devices_approx:bigint",
+    changes.lag_percentiles: "mmac:string,sightings:bigint,median_lag_ms:bigint,p99_lag_ms:bigint",
     devices.project_overlap: "proid_a:string,proid_b:string,shared_devices:bigint,devices_a:bigint,devices_b:bigint",
     devices.owner_suggestions: "mmac:string,proid:string,shared:bigint,presences:bigint",
     devices.peak_occupancy: "proid:string,peak:bigint,peak_time:bigint,start_time:bigint,end_time:bigint",
