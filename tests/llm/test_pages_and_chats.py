@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import itertools
 import math
 import random
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +105,54 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_records(warc.write_archives(spark, frame.limit(0), f"{scratch}-none")).count() == 0
 
 
+def test_repeated_pages_and_ids(spark, scratch):
+    """Revisits against a plain search, with repeated rows, ids that have two payloads, and pages without an id."""
+    rng = random.Random(2)
+    pages = [(rng.choice([None, *range(60)]), f"u{i}", rng.choice("abcdefgh") * rng.choice([5, 99, 100, 300])) for i in range(200)]
+    frame = spark.createDataFrame(pages + pages[:9], "page_id long, url string, html string").repartition(4)
+    found = warc.read_records(warc.write_archives(spark, frame, scratch)).collect()
+    expected = []
+    for page_id, url, html in pages + pages[:9]:
+        first = min((p for p, _, h in pages if h == html and p is not None), default=None)
+        again = len(html) >= 100 and page_id is not None and first < page_id
+        expected.append((page_id, url, "revisit" if again else "response", first if again else None, len(html), hashlib.sha256(html.encode()).hexdigest()))
+    assert Counter((r.page_id, r.url, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest) for r in found) == Counter(expected)
+    names = {r.record_id for r in found if r.record_type == "response"}
+    assert all(r.refers_to_record in names for r in found if r.record_type == "revisit")
+
+
+# An archive as another program might write it, made up for the test.
+FOREIGN = [
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Date: 2020-01-02T03:04:05Z\r\nWARC-Record-ID: <urn:uuid:a>\r\nContent-Length: 9\r\n\r\nby: hand\n\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: <http://a.org/\r\n x>\r\nWARC-Payload-Digest: sha1:ABC\r\nWARC-Record-ID: <urn:uuid:b>\r\n"
+    b"Content-Type: application/http;msgtype=response\r\nContent-Length: 200021\r\n\r\nHTTP/1.1 200 OK\r\n\r\nhi" + b"\r\n" * 100_000 + b"\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:uuid:b>\r\nWARC-Record-ID: <urn:uuid:c>\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+]
+
+
+def test_archives_from_elsewhere(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)) + gzip.compress(FOREIGN[1])[:-50])
+    (tmp_path / "b.warc").write_bytes(b"".join(FOREIGN) + FOREIGN[1][:-50])
+    (tmp_path / "c.warc").write_bytes(b"")
+    (tmp_path / "notes.txt").write_text("no archive")
+    index = warc.index_archives(spark, str(tmp_path))
+    rows = [("warcinfo", "urn:uuid:a", None, None), ("response", "urn:uuid:b", "http://a.org/ x", "sha1:ABC"), ("revisit", "urn:uuid:c", None, None)]
+    assert Counter(tuple(r) for r in index.select("record_type", "record_id", "url", "digest").collect()) == Counter(rows * 2)
+    for found in (warc.read_records(index.filter(F.col("file").endswith(end))).collect() for end in (".gz", "b.warc")):
+        by_id = {r.record_id[-1]: r for r in found}
+        assert (by_id["a"].payload, by_id["a"].date) == (b"by: hand\n", "2020-01-02T03:04:05Z")
+        assert by_id["b"].payload == b"hi" + b"\r\n" * 100_000
+        assert (by_id["c"].payload, by_id["c"].refers_to_record, by_id["c"].refers_to) == (None, "urn:uuid:b", None)
+        assert len(found) == 3
+
+
+def test_own_archives_are_indexed_again(spark, scratch):
+    frame = spark.createDataFrame([(i, f"u{i % 5}", f"<p>{i % 4}</p>" * 30) for i in range(50)] + [(None, None, None)], "page_id long, url string, html string")
+    index = warc.write_archives(spark, frame, scratch)
+    assert Counter(tuple(r)[1:5] for r in warc.index_archives(spark, scratch).collect()) == Counter(tuple(r)[1:5] for r in index.collect())
+
+
 ARTICLE = """<html><head><title>T</title><style>p{}</style></head><body class="post"><header>Site</header>
 <nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>A &amp; B</h1><p>First <b>bold</b>
