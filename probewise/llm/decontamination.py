@@ -8,6 +8,9 @@ in steps: its piece with the neighbouring one, then four pieces, and so on up to
 the whole item. Of m joined pieces, m - 1 errors are allowed: if both halves of
 a stretch had more than their share, so would the stretch. No copy is lost. Edit
 distances are computed with Myers' bit-parallel algorithm.
+
+Items of a few words also stand in innocent texts. On request they are searched
+for as well, unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from probewise.operators.dimension import broadcast_if_small, measure
 from probewise.session import run_folder
 
 ERRORS_PER_CHARACTER = 0.1
-# Shorter items occur in innocent texts and tell nothing.
+# Shorter items are only searched for on request.
 LEAST_WORDS = 5
 # As much as these words hold, for texts without spaces.
 LEAST_LETTERS = 24
@@ -45,10 +48,19 @@ def tells(text: str) -> bool:
 
     A wide character, as in Chinese or Japanese, says as much as three letters.
     """
-    letters = sum(3 if east_asian_width(c) == "W" else 1 for c in text if c.isalnum())
+    letters = sum(3 if _wide(c) else 1 for c in text if c.isalnum())
     return len(text.split()) >= LEAST_WORDS or letters >= LEAST_LETTERS
 
 
+def _wide(character: str) -> bool:
+    return east_asian_width(character) == "W"
+
+
+def _joined(a: str, b: str) -> bool:
+    """Whether two neighbouring characters belong to one word. Wide ones stand for themselves."""
+    return a.isalnum() and b.isalnum() and not _wide(a) and not _wide(b)
+
+
 def distance_within(pattern: str, text: str, most: int) -> int | None:
     """The smallest edit distance between ``pattern`` and any part of ``text``; None above ``most``."""
     places: dict[str, int] = {}
@@ -80,8 +92,9 @@ class Items:
     def __post_init__(self) -> None:
         pieces: dict[str, list[tuple[int, int, int]]] = {}
         self._cuts = []
+        self._short = {n for n, (_, text) in enumerate(self.items) if not tells(text)}
         for n, (_, text) in enumerate(self.items):
-            count = self.budget(text) + 1
+            count = 1 if n in self._short else self.budget(text) + 1
             cuts = [len(text) * i // count for i in range(count + 1)]
             self._cuts.append(cuts)
             for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
@@ -102,7 +115,11 @@ class Items:
                 hits.setdefault(n, {}).setdefault(piece, set()).add(end - offset)
         found = []
         for n, starts in hits.items():
-            best = self._distance(n, starts, text)
+            if n in self._short:
+                size = len(self.items[n][1])
+                best = 0 if any(_alone(text, at, at + size) for at in starts[0]) else None
+            else:
+                best = self._distance(n, starts, text)
             if best is not None:
                 found.append({"item_id": self.items[n][0], "distance": best})
         return found
@@ -127,6 +144,11 @@ class Items:
         return min((d for d, _ in _near(item, text, whole, count - 1)), default=None)
 
 
+def _alone(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither begins nor ends inside a word."""
+    return not (start and _joined(text[start - 1], text[start])) and not (end < len(text) and _joined(text[end - 1], text[end]))
+
+
 def _near(pattern: str, text: str, starts: Iterable[int], most: int) -> Iterator[tuple[int, list[int]]]:
     """The distance of ``pattern`` in each stretch of text where it is at most ``most``, with the possible starts there."""
     for group in _groups(sorted(starts), len(pattern) + 2 * most):
@@ -150,14 +172,18 @@ def _groups(starts: list[int], reach: int) -> Iterator[list[int]]:
 class _Blocks:
     """The test items in normal form, a bounded number of characters at a time."""
 
-    def __init__(self, benchmark: DataFrame) -> None:
+    def __init__(self, benchmark: DataFrame, short_items: bool) -> None:
+        self._short_items = short_items
         self._items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text IS NOT NULL").distinct()
         size = self._items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
         self.count = max(1, -(-size // BLOCK_CHARACTERS))
 
     def read(self, i: int) -> list[tuple[int, str]]:
         rows = self._items.filter(F.pmod(F.xxhash64("text"), F.lit(self.count)) == i).collect()
-        return sorted((r.item_id, normal(r.text)) for r in rows if r.item_id is not None and tells(r.text))
+        return sorted((r.item_id, normal(r.text)) for r in rows if r.item_id is not None and self._wanted(r.text))
+
+    def _wanted(self, text: str) -> bool:
+        return tells(text) or self._short_items and any(map(str.isalnum, text))
 
     def each_written(self, spark: SparkSession, find: Callable[[list[tuple[int, str]]], DataFrame]) -> DataFrame:
         """What ``find`` gives for all blocks. Each result is written before the next block is read, so one block is held at a time."""
@@ -177,23 +203,29 @@ def _matches(items: list[tuple[int, str]], errors: float):
     return of
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", errors: float = ERRORS_PER_CHARACTER) -> DataFrame:
+def contaminated(
+    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", errors: float = ERRORS_PER_CHARACTER, short_items: bool = False
+) -> DataFrame:
     """``doc_id, item_id, distance``: a row for each test item that a document holds.
 
-    Case and white space do not count. Items without id and items too short to
-    tell anything are left out. Without items there are no rows.
+    Case and white space do not count. Items without id, or without a letter or
+    digit, are left out, and so are those under ``LEAST_WORDS`` and ``LEAST_LETTERS``
+    unless ``short_items`` is set. Without items there are no rows.
     """
 
     def find(items: list[tuple[int, str]]) -> DataFrame:
         return docs.select(F.col(doc_id).alias("doc_id"), F.explode(_matches(items, errors)(F.col(text))).alias("m")).select("doc_id", "m.*")
 
-    blocks = _Blocks(benchmark)
+    blocks = _Blocks(benchmark, short_items)
     return find(blocks.read(0)) if blocks.count == 1 else blocks.each_written(docs.sparkSession, find)
 
 
-def keep_clean(docs: DataFrame, benchmark: DataFrame, text: str = "text", errors: float = ERRORS_PER_CHARACTER) -> DataFrame:
-    """The documents that hold no test item, with their own columns."""
-    blocks = _Blocks(benchmark)
+def keep_clean(docs: DataFrame, benchmark: DataFrame, text: str = "text", errors: float = ERRORS_PER_CHARACTER, short_items: bool = False) -> DataFrame:
+    """The documents that hold no test item, with their own columns.
+
+    With ``short_items``, an item of one common word takes every document that uses it.
+    """
+    blocks = _Blocks(benchmark, short_items)
     if blocks.count == 1:
         return docs.filter(F.size(_matches(blocks.read(0), errors)(F.col(text))) == 0)
     # Ids may be missing or repeat; whether a document is clean depends on its text alone.

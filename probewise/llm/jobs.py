@@ -41,7 +41,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the characters that differ."""
-    return decontamination.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return decontamination.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), short_items=True)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

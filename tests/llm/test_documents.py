@@ -208,6 +208,17 @@ def test_items_without_spaces_are_found(spark):
     assert found == {(i, i, 0) for i in range(4)}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = ["the Sea", "海", "n't", "?", "", "2 + 2"]
+    texts = ["near the\nsea.", "near the seaside", "bathe sea", "上海市", "so isn't it?", "12 + 2", "(2 + 2)", "?", None]
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {tuple(r) for r in decontamination.contaminated(frame, tests, short_items=True).collect()}
+    assert found == {(0, 0, 0), (3, 1, 0), (6, 5, 0)}
+    assert {r.doc_id for r in decontamination.keep_clean(frame, tests, short_items=True).collect()} == {1, 2, 4, 5, 7, 8}
+    assert decontamination.keep_clean(frame, tests).count() == len(texts)
+
+
 def test_blocks_of_items_are_searched_one_by_one(spark, monkeypatch, capsys):
     rng = random.Random(12)
     items = [(i, sentence(rng, 12)) for i in range(9)]
