@@ -57,7 +57,8 @@ def mix(
     rounded. The same documents and seed always give the same result. Null
     texts have no words; a null source is a source.
     """
-    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    digest = F.when(F.col(doc_id).isNull(), F.xxhash64(text)).alias("digest")
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), digest)
     return _mixed(spark, own, folder, weights, share, max_epochs, seed).select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -65,8 +66,11 @@ def _mixed(
     spark: SparkSession, own: DataFrame, folder: str, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
     max_epochs: int = MAX_EPOCHS, seed: int = SEED,
 ) -> DataFrame:
-    """``own`` (``doc_id, source, size`` and more) with ``source_size``, ``target`` and ``taken``."""
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    """``own`` (``doc_id, source, size, digest`` and more) with ``source_size``, ``target`` and ``taken``.
+
+    Rows without an id are put in order by their digest.
+    """
+    order = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("digest")))
     sizes = freeze(spark, own.withColumns({"order": order, "slot": F.pmod(order, F.lit(SLOTS)).cast("int")}), f"{folder}/sizes")
     slots = sizes.groupBy("source", "slot").agg(F.sum("size").alias("size"))
     aims = targets(slots, weights, share, max_epochs)
