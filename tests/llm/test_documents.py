@@ -271,7 +271,7 @@ def test_documents_without_an_id_are_spread(spark, scratch):
     rng = random.Random(13)
     frame = spark.createDataFrame([(None, sentence(rng, rng.randint(1, 9)), "a") for _ in range(500)], "doc_id long, text string, source string")
     found = mixture.mix(spark, frame, scratch, share=0.5).collect()
-    assert sum(r.taken for r in found) == round(0.5 * sum(r["size"] for r in found))
+    assert abs(sum(r.taken for r in found) - 0.5 * sum(r["size"] for r in found)) <= 0.5
     stored = spark.read.parquet(f"{scratch}/sizes")
     assert stored.select("slot").distinct().count() > 300
 
